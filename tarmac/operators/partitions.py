@@ -55,9 +55,14 @@ def write_partitions(
     ``df`` changes nothing. ``one_file_per_partition`` hash-partitions the
     rows by the partition columns first, so each folder is written by one
     task; use it only where a partition is small (a day of airport means),
-    never for a whole year of flights.
+    never for a whole year of flights. The writer count is a multiple of
+    the cluster's cores so many small folders are written in parallel.
     """
-    out = df.repartition(*partition_cols) if one_file_per_partition else df
+    if one_file_per_partition:
+        writers = max(8, 8 * df.sparkSession.sparkContext.defaultParallelism)
+        out = df.repartition(writers, *partition_cols)
+    else:
+        out = df
     writer = out.write.mode("overwrite").partitionBy(*partition_cols).format(fmt)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -393,8 +393,10 @@ def write_reports(docs: DataFrame, reports_dir: str) -> None:
     )
 
 
-def annual_reports_of(scored: DataFrame, year: int, reports_dir: str | None) -> DataFrame:
-    s = reports.series(scored.where(F.col("flight_year") == F.lit(year)))
+def annual_reports_of(scored: DataFrame, year: int | list[int], reports_dir: str | None) -> DataFrame:
+    """Reports of one or more years from scored rows; written when ``reports_dir`` is set."""
+    years = [year] if isinstance(year, int) else list(year)
+    s = reports.series(scored.where(F.col("flight_year").isin(years)))
     docs = reports.documents(s).select(
         "flight_year",
         "origin_airport",

@@ -1,14 +1,18 @@
 """Catalog registration of lake folders and the warehouse table.
 
 A folder written by a job becomes a catalog table so SQL users can query
-it by name. Registration drops and recreates the external table, which
-leaves its files in place but re-reads their schema, then asks the
-catalog to discover the partition folders.
+it by name and readers prune partitions through the catalog instead of
+listing every folder. Tables are declared with their schema and partition
+columns, and each job adds exactly the partitions it wrote, so no call
+ever lists the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _q(name: str) -> str:
@@ -20,20 +24,73 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
 
 
-def register_table(
+def _location(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_q(name)}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def _plain(path: str) -> str:
+    return path.replace("file://", "").replace("file:", "").rstrip("/")
+
+
+def _same_path(a: str | None, b: str) -> bool:
+    return a is not None and _plain(a) == _plain(b)
+
+
+def ensure_table(
     spark: SparkSession,
     name: str,
     path: str,
+    schema: T.StructType,
+    partition_cols: list[str] | None = None,
     source: str = "parquet",
-    options: dict[str, str] | None = None,
 ) -> None:
-    """(Re)create an external table over ``path`` and discover its partitions."""
+    """Declare an external table over ``path`` unless it already points there."""
+    if _same_path(_location(spark, name), path):
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
+    spark.sql(f"CREATE TABLE {_q(name)} ({cols}) USING {source}{parts} LOCATION '{path}'")
+
+
+def _literal(v) -> str:
+    if isinstance(v, (dt.date, dt.datetime)):
+        return f"'{v.isoformat()}'"
+    if isinstance(v, str):
+        return "'" + v.replace("'", "\\'") + "'"
+    return str(v)
+
+
+def add_partitions(spark: SparkSession, name: str, written: DataFrame, partition_cols: list[str], chunk: int = 500) -> int:
+    """Register the partitions present in ``written`` (its distinct values).
+
+    The distinct partition values are one row per written folder (a day or
+    a year), bounded by the calendar, and go to the catalog in batches.
+    """
+    specs = [tuple(r) for r in written.select(*partition_cols).distinct().collect()]
+    for i in range(0, len(specs), chunk):
+        clauses = " ".join(
+            "PARTITION (" + ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(partition_cols, spec)) + ")"
+            for spec in specs[i : i + chunk]
+            if all(v is not None for v in spec)
+        )
+        if clauses:
+            spark.sql(f"ALTER TABLE {_q(name)} ADD IF NOT EXISTS {clauses}")
+    return len(specs)
+
+
+def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
+    """(Re)create an unpartitioned external table whose schema comes from its files."""
+    if _same_path(_location(spark, name), path):
+        spark.catalog.refreshTable(name)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
-    spark.catalog.createTable(name, path=path, source=source, **(options or {}))
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    spark.catalog.createTable(name, path=path, source=source)
 
 
 def expose_schema(spark: SparkSession, schema: str, tables: dict[str, str], location: str | None = None) -> None:
@@ -46,6 +103,6 @@ def expose_schema(spark: SparkSession, schema: str, tables: dict[str, str], loca
         spark.sql(f"CREATE OR REPLACE VIEW {_q(schema + '.' + new_name)} AS SELECT * FROM {_q(source)}")
 
 
-def partitions(spark: SparkSession, name: str) -> list[str]:
-    """Partition specs the catalog holds for a table, e.g. ``year=2012``."""
-    return [r[0] for r in spark.sql(f"SHOW PARTITIONS {_q(name)}").collect()]
+def partitions(spark: SparkSession, name: str) -> DataFrame:
+    """The partition specs the catalog holds for a table, e.g. ``year=2012``."""
+    return spark.sql(f"SHOW PARTITIONS {_q(name)}")
