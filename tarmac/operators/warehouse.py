@@ -32,7 +32,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
 
 def ensure_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:
     """Create the table at ``path`` if missing, from ``seed`` rows or empty."""
-    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+    if path_exists(spark, path):
         return
     rows = seed if seed is not None else spark.createDataFrame([], WAREHOUSE_SCHEMA)
     write_partitions(_with_partition(rows), path, [PARTITION], dynamic=False)
@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _stored(spark, path).select(*WAREHOUSE_COLUMNS)
 
 
-def _rewrite_touched(spark: SparkSession, path: str, replacement: DataFrame) -> None:
+def rewrite_touched(spark: SparkSession, path: str, replacement: DataFrame) -> None:
     """Replace the rows of every key in ``replacement`` and keep the rest.
 
     Only partitions that hold a replacement key are read and rewritten. The
@@ -66,7 +66,7 @@ def load_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """
     batch = batch.select(*WAREHOUSE_COLUMNS)
     check_batch(batch, WAREHOUSE_KEY)
-    _rewrite_touched(spark, path, batch)
+    rewrite_touched(spark, path, batch)
 
 
 def apply_batches(spark: SparkSession, path: str, updates: DataFrame, order: str = "batch_id") -> DataFrame:
@@ -79,5 +79,5 @@ def apply_batches(spark: SparkSession, path: str, updates: DataFrame, order: str
     checkpoint_root(spark)
     latest, rejected = last_loadable_rows(updates, order, WAREHOUSE_KEY)
     rejected = rejected.checkpoint(eager=True)
-    _rewrite_touched(spark, path, latest.drop(order))
+    rewrite_touched(spark, path, latest.drop(order))
     return rejected
