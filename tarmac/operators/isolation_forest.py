@@ -189,7 +189,13 @@ def score_groups(
                               seed, trees, sample, contamination)
         return pdf.assign(score=scores)
 
-    scored = df.groupBy(*group_cols).applyInPandas(fit, schema=out_schema)
+    # An explicit partition count keeps adaptive execution from merging the
+    # (small in bytes, heavy in CPU) groups into a few tasks; hash
+    # partitioning on the group keys already satisfies the grouping, so no
+    # second exchange is planned.
+    tasks = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    spread = df.repartition(tasks, *group_cols)
+    scored = spread.groupBy(*group_cols).applyInPandas(fit, schema=out_schema)
     score = F.when(~F.isnan("score"), F.col("score"))
     return scored.withColumn("score", score).withColumn(
         "outlier", F.when(F.col("score") < F.lit(0.0), F.lit("yes")).otherwise(F.lit("no"))
