@@ -36,7 +36,7 @@ def series(anomalies: DataFrame, keys: tuple[str, ...] = ("flight_year", "origin
     collected list per group is bounded by the calendar.
     """
     has_mean = F.col("avg_dep_delay_time").isNotNull()
-    red = has_mean & (F.col("outlier") == F.lit("yes"))
+    red = has_mean & F.coalesce(F.col("outlier") == F.lit("yes"), F.lit(False))
     return anomalies.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.when(has_mean, _point()))).alias("points"),
         F.sum(F.when(has_mean & ~red, 1).otherwise(0)).cast("bigint").alias("n_blue"),

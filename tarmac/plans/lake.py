@@ -625,3 +625,42 @@ def frequent_late_routes(spark: SparkSession, root: str, share: float = 0.01) ->
         .where(F.col("late_departures") >= F.lit(share) * F.col("total"))
         .select("flight_year", "origin", "dest", "late_departures")
     )
+
+
+# --- runs of delayed days ------------------------------------------------------------------------
+
+DELAY_STREAKS_SQL = f"""
+WITH d AS ({AVG_DELAY_BY_DAY_SQL}),
+late AS (
+  SELECT origin_airport, flight_date, avg_dep_delay_time,
+         flight_date - CAST(row_number() OVER (PARTITION BY origin_airport ORDER BY flight_date) AS INTEGER) AS island
+  FROM d WHERE avg_dep_delay_time >= 15 AND NOT isnan(avg_dep_delay_time)
+)
+SELECT origin_airport, min(flight_date) AS streak_start, max(flight_date) AS streak_end,
+       count(*) AS days, avg(avg_dep_delay_time) AS mean_delay
+FROM late GROUP BY origin_airport, island HAVING count(*) >= 3
+"""
+
+
+def delay_streaks(spark: SparkSession, root: str, threshold: float = 15.0, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days with a mean delay of ``threshold`` or more.
+
+    Classic gaps and islands: within an airport, consecutive late days share
+    ``day number - row number``. The window holds one airport's late days,
+    a count bounded by the calendar.
+    """
+    daily = avg_delay_by_day(spark, root)
+    late = daily.where((F.col("avg_dep_delay_time") >= F.lit(threshold)) & _not_nan("avg_dep_delay_time"))
+    w = Window.partitionBy("origin_airport").orderBy("flight_date")
+    islands = late.withColumn("island", F.unix_date("flight_date") - F.row_number().over(w))
+    return (
+        islands.groupBy("origin_airport", "island")
+        .agg(
+            F.min("flight_date").alias("streak_start"),
+            F.max("flight_date").alias("streak_end"),
+            F.count(F.lit(1)).alias("days"),
+            F.avg("avg_dep_delay_time").alias("mean_delay"),
+        )
+        .where(F.col("days") >= min_days)
+        .drop("island")
+    )

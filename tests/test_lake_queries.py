@@ -22,6 +22,7 @@ CASES = [
     (lake.airport_delay_ranking, lake.AIRPORT_DELAY_RANKING_SQL),
     (lake.distinct_airports_by_year, lake.DISTINCT_AIRPORTS_BY_YEAR_SQL),
     (lake.frequent_late_routes, lake.FREQUENT_LATE_ROUTES_SQL),
+    (lake.delay_streaks, lake.DELAY_STREAKS_SQL),
 ]
 
 
