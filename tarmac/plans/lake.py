@@ -664,3 +664,10 @@ def delay_streaks(spark: SparkSession, root: str, threshold: float = 15.0, min_d
         .where(F.col("days") >= min_days)
         .drop("island")
     )
+
+
+DUPLICATE_FLIGHT_ROWS_SQL = """
+SELECT year, fl_date, op_carrier, op_carrier_fl_num, origin, dest, crs_dep_time, copies
+FROM (SELECT *, count(*) AS copies FROM flights GROUP BY ALL)
+WHERE copies > 1
+"""
