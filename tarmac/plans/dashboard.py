@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.flights import is_cancelled
+from tarmac.operators.joins import broadcast_if_bounded
 from tarmac.plans.warehouse import DEFAULT_YEAR
 from tarmac.schemas import DASHBOARD_COLUMNS
 from tarmac.session import checkpoint_root
@@ -42,15 +43,18 @@ def dashboard_rows(scored: DataFrame, fl: DataFrame) -> DataFrame:
     """Left outer join of scored days to their departing flights.
 
     Written as an inner join plus the scored days with no flight, which is
-    the same rows as a left outer join. The inner join lets adaptive
-    execution split a hot (airport, day) on both sides, which a left outer
-    join cannot do for its flight side; the unmatched part only needs the
-    distinct flight keys, which collapse before the shuffle.
+    the same rows as a left outer join. The scored side (airport-days,
+    bounded by the calendar) is broadcast after a row-count check, so the
+    flights stream through without a shuffle. Beyond the bound the inner
+    join lets adaptive execution split a hot (airport, day) on both sides,
+    which a left outer join cannot do for its flight side. The unmatched
+    part only needs the distinct flight keys, which collapse before the
+    shuffle.
     """
     a = scored.alias("a")
     f = fl.select(*FLIGHT_COLUMNS).alias("f")
     cond = (F.col("a.origin_airport") == F.col("f.origin")) & (F.col("a.flight_date") == F.col("f.fl_date"))
-    matched = _project(a.join(f, cond, "inner"))
+    matched = _project(broadcast_if_bounded(scored).alias("a").join(f, cond, "inner"))
     keys = fl.select("origin", "fl_date").distinct().alias("f")
     unmatched_a = a.join(keys, cond, "left_anti").alias("a")
     nulls = unmatched_a.select(
@@ -172,8 +176,9 @@ def anomaly_flight_counts(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     fl = flights(spark, root).select("fl_date", "origin", "cancelled", "dep_delay")
+    small = broadcast_if_bounded(keys)
     on_keys = fl.join(
-        keys, (fl.fl_date == keys.flight_date) & (fl.origin == keys.origin_airport), "left_semi"
+        small, (fl.fl_date == small.flight_date) & (fl.origin == small.origin_airport), "left_semi"
     )
     late = (F.col("dep_delay") >= F.lit(60.0)) & ~F.isnan("dep_delay")
     counts = on_keys.groupBy(
@@ -205,7 +210,7 @@ def carrier_delay_on_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
     Only matched dashboard rows carry an airline, so the inner join alone
     feeds the aggregate.
     """
-    a = anomalies(spark, root).select("origin_airport", "flight_date", "outlier").alias("a")
+    a = broadcast_if_bounded(anomalies(spark, root).select("origin_airport", "flight_date", "outlier")).alias("a")
     f = flights(spark, root).where(F.col("op_carrier").isNotNull()).alias("f")
     cond = (F.col("a.origin_airport") == F.col("f.origin")) & (F.col("a.flight_date") == F.col("f.fl_date"))
     j = a.join(f, cond, "inner")

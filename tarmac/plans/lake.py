@@ -19,6 +19,7 @@ from tarmac.functions.flights import (
     is_valid_flight,
 )
 from tarmac.operators.aggregates import daily_mean, valid_flights
+from tarmac.operators.joins import row_fingerprint
 from tarmac.sources.tables import flights
 
 VALID_SQL = "cancelled = 0 AND fl_date IS NOT NULL AND origin IS NOT NULL AND dep_delay IS NOT NULL"
@@ -252,19 +253,22 @@ def misfiled_rows(spark: SparkSession, root: str) -> DataFrame:
 SHOWN_DUPLICATE_COLUMNS = ["year", "fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest", "crs_dep_time"]
 
 
-def full_row_counts(fl: DataFrame) -> DataFrame:
-    """Distinct full rows with how often each occurs.
+def full_row_counts(fl: DataFrame, shown: list[str]) -> DataFrame:
+    """Distinct full rows (by fingerprint) with how often each occurs.
 
-    Grouping treats null as equal to null and NaN as equal to NaN. Copies
-    collapse in the map-side partial aggregate, so even a row repeated
-    millions of times moves through the shuffle once per task.
+    Rows are grouped by the ``shown`` columns plus a 128-bit fingerprint of
+    the whole row, so the shuffle carries the shown columns and 16 bytes
+    instead of every column. Null equals null and NaN equals NaN, as in
+    grouping. Copies collapse in the map-side partial aggregate, so even a
+    row repeated millions of times moves through the shuffle once per task.
     """
-    return fl.groupBy(*fl.columns).agg(F.count(F.lit(1)).alias("copies"))
+    h1, h2 = row_fingerprint(fl.columns)
+    return fl.groupBy(*shown, h1.alias("__h1"), h2.alias("__h2")).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_flight_rows(spark: SparkSession, root: str) -> DataFrame:
     """Stage rows that occur more than once, identical in every column."""
-    counted = full_row_counts(flights(spark, root))
+    counted = full_row_counts(flights(spark, root), SHOWN_DUPLICATE_COLUMNS)
     return counted.where(F.col("copies") > 1).select(*SHOWN_DUPLICATE_COLUMNS, "copies")
 
 
@@ -293,7 +297,7 @@ GROUP BY g.year
 
 def stage_quality_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per year folder: rows kept or dropped by the delay job, and why."""
-    counted = full_row_counts(flights(spark, root))
+    counted = full_row_counts(flights(spark, root), ["year", "fl_date", "origin", "dep_delay", "cancelled"])
     c = F.col("copies")
 
     def weighted(cond) -> F.Column:
