@@ -60,3 +60,32 @@ def test_dashboard_view_matches_dataframe(spark, sf001):
     view = spark.table("dw.dashboard_dataset")
     assert_same_rows(spark_rows(view), spark_rows(df))
     assert view.columns == df.columns
+
+
+def test_upsert_laws(spark, sf001, tmp_root):
+    from pyspark.sql import functions as F
+
+    from tarmac.operators import warehouse as wh
+    from tarmac.operators.upsert import KeyCheckError
+
+    path = f"{tmp_root}/wh"
+    start = spark.read.parquet(f"{sf001}/departure_anomalies.parquet")
+    wh.ensure_table(spark, path, seed=start)
+    upd = spark.read.parquet(f"{sf001}/anomaly_updates.parquet")
+    report = {r.batch_id: r.loadable for r in warehouse.batch_key_checks(spark, sf001).collect()}
+    good = min(b for b, ok in report.items() if ok)
+    batch = upd.where(F.col("batch_id") == good).drop("batch_id")
+    wh.load_batch(spark, path, batch)
+    once = spark_rows(wh.read_table(spark, path))
+    wh.load_batch(spark, path, batch)
+    assert spark_rows(wh.read_table(spark, path)) == once
+    keys = batch.select("flight_date", "origin_airport")
+    other_before = spark_rows(start.join(keys, ["flight_date", "origin_airport"], "left_anti").select(*start.columns))
+    after = wh.read_table(spark, path)
+    other_after = spark_rows(after.join(keys, ["flight_date", "origin_airport"], "left_anti").select(*after.columns))
+    assert other_after == other_before
+    bad = [b for b, ok in report.items() if not ok]
+    if bad:
+        with pytest.raises(KeyCheckError):
+            wh.load_batch(spark, path, upd.where(F.col("batch_id") == bad[0]).drop("batch_id"))
+        assert spark_rows(wh.read_table(spark, path)) == once
