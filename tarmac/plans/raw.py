@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import checkpoint_root
 from tarmac.sources import raw_csv
 from tarmac.sources.tables import csv_lines
 
@@ -63,13 +64,48 @@ def raw_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+RAW_VIEW = "raw_us_flights_airline_delay_cancellation"
+
+
+def _typed_by_inference(value: F.Column, inferred: str) -> F.Column:
+    text = F.nullif(value, F.lit(""))
+    if inferred == "bigint":
+        return text.try_cast("bigint")
+    if inferred == "double":
+        return text.try_cast("double")
+    if inferred == "date":
+        return F.try_to_date(text, "yyyy-MM-dd")
+    return text
+
+
+def register_raw_table(spark: SparkSession, lines: DataFrame, inferred: DataFrame, name: str = RAW_VIEW) -> None:
+    """Expose the raw lines as a typed table with the inferred column types.
+
+    The inferred schema is one row per column (a few dozen rows) and is
+    read on the driver to declare the view; the rows themselves stay lazy:
+    each field binds by its file's header name, and ``year`` comes from the
+    folder.
+    """
+    types = [(r.column_name, r.inferred_type) for r in inferred.orderBy("column_name").collect()]
+    parsed = raw_csv.with_headers(lines).where(~F.col("is_empty") & F.col("field_count_ok"))
+    cols = [
+        _typed_by_inference(
+            F.get(F.col("fields"), (F.array_position("header", F.lit(c)) - 1).cast("int")), t
+        ).alias(c)
+        for c, t in types
+    ]
+    parsed.select(*cols, "year").createOrReplaceTempView(name)
+
+
 def infer_raw_schema(spark: SparkSession, root: str) -> DataFrame:
     """Infer each raw column's type from every loadable line of every file.
 
     Fields are exploded to (column, value) pairs and folded per column with
     boolean ``min`` aggregates, combined map-side, so the shuffle carries
-    one row per column and task.
+    one row per column and task. The raw table is then registered with
+    these types (see ``register_raw_table``).
     """
+    checkpoint_root(spark)
     parsed = raw_csv.with_headers(csv_lines(spark, root)).where(~F.col("is_empty") & F.col("field_count_ok"))
     pairs = parsed.select(F.posexplode("fields").alias("pos", "value"), "header").select(
         F.get("header", F.col("pos").cast("int")).alias("column_name"), "value"
@@ -90,7 +126,9 @@ def infer_raw_schema(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("all_date"), F.lit("date"))
         .otherwise(F.lit("string"))
     )
-    return per_col.select("column_name", inferred.alias("inferred_type"), "non_empty")
+    result = per_col.select("column_name", inferred.alias("inferred_type"), "non_empty").checkpoint(eager=True)
+    register_raw_table(spark, csv_lines(spark, root), result)
+    return result
 
 
 def years_to_rerun_of(lines: DataFrame, last_run: dt.datetime) -> DataFrame:
