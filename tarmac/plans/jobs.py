@@ -25,6 +25,7 @@ from tarmac.plans.warehouse import DEFAULT_YEAR, annual_reports_of
 from tarmac.schemas import DAILY_PARTITIONS, DAILY_SCHEMA, STAGE_SCHEMA, WAREHOUSE_COLUMNS
 from tarmac.session import checkpoint_root, run_folder
 from tarmac.sources import catalog, raw_csv
+from tarmac.sources.raw_files import read_raw_lines
 from tarmac.sources.tables import anomalies, csv_lines, flights
 
 log = logging.getLogger(__name__)
@@ -104,15 +105,28 @@ def read_stage(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return spark.read.schema(STAGE_SCHEMA).parquet(paths.stage)
 
 
-def raw_to_stage(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, paths: LakePaths | None = None) -> DataFrame:
+def raw_lines(spark: SparkSession, root: str, raw_files: str | None = None) -> DataFrame:
+    """The raw zone as lines: from CSV files under ``raw_files`` when given,
+    else from the ``flight_csv_lines`` table in ``root``."""
+    return read_raw_lines(spark, raw_files) if raw_files else csv_lines(spark, root)
+
+
+def raw_to_stage(
+    spark: SparkSession,
+    root: str,
+    year: int = DEFAULT_YEAR,
+    paths: LakePaths | None = None,
+    raw_files: str | None = None,
+) -> DataFrame:
     """Convert one year of raw CSV lines into typed stage rows.
 
-    Reads only the year's lines, binds fields by header name, drops the
-    junk column, quarantines rejected lines, writes the year's stage
-    partition (replacing only it) and registers the stage table.
+    Reads only the year's lines (with CSV files, only the year's folder),
+    binds fields by header name, drops the junk column, quarantines
+    rejected lines, writes the year's stage partition (replacing only it)
+    and registers the stage table.
     """
     paths = paths or default_paths(spark, "raw-to-stage")
-    lines = csv_lines(spark, root).where(F.col("year") == F.lit(year))
+    lines = raw_lines(spark, root, raw_files).where(F.col("year") == F.lit(year))
     load_raw_lines(spark, lines, paths)
     return read_partition(spark, paths.stage, {"year": year}, STAGE_SCHEMA).select(*STAGE_SCHEMA.names)
 
@@ -319,6 +333,7 @@ def run_year(
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     paths: LakePaths | None = None,
     seed: int = DEFAULT_SEED,
+    raw_files: str | None = None,
 ) -> DataFrame:
     """Take one year from raw CSV lines to the warehouse table and reports.
 
@@ -326,7 +341,7 @@ def run_year(
     run before later zones are touched. Returns the warehouse table.
     """
     paths = paths or default_paths(spark, "run-year")
-    lines = csv_lines(spark, root).where(F.col("year") == F.lit(year))
+    lines = raw_lines(spark, root, raw_files).where(F.col("year") == F.lit(year))
     load_raw_lines(spark, lines, paths)
     stage = read_stage(spark, paths)
     write_daily(spark, year_daily_mean(stage, year), paths)

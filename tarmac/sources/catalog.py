@@ -93,6 +93,19 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
     spark.catalog.createTable(name, path=path, source=source)
 
 
+def register_csv_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register a folder of CSV files with headers as a table, types inferred.
+
+    Partition folders such as ``year=2012`` become a partition column. The
+    table is recreated on every call so a later file that widens a column's
+    type (``900`` then ``900.0``) is seen; its files stay in place.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+    spark.catalog.createTable(name, path=path, source="csv", header="true", inferSchema="true", enforceSchema="false")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+
+
 def expose_schema(spark: SparkSession, schema: str, tables: dict[str, str], location: str | None = None) -> None:
     """Make tables readable under another schema name without copying them.
 
