@@ -203,10 +203,14 @@ def compact_table(spark: SparkSession, path: str, name: str = ANALYTICS_TABLE) -
 
 
 def compact_analytics_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """Build the daily-delay table as yearly appends, then compact it."""
+    """Build the daily-delay table, then compact it into a new version.
+
+    Tables grown by reruns and late files collect several files per day;
+    compaction rewrites whatever layout it finds into one file per day and
+    switches the catalog table to the new version.
+    """
     paths = default_paths(spark, "analytics")
-    fl = flights(spark, root)
-    write_partitions(daily_mean(fl), paths.analytics, DAILY_PARTITIONS, dynamic=True)
+    write_daily(spark, daily_mean(flights(spark, root)), paths, register=False)
     target = compact_table(spark, paths.analytics)
     return read_daily_table(spark, target)
 

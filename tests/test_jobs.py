@@ -130,3 +130,21 @@ def test_refresh_late_years_rebuilds_only_late_years(spark, sf001, tmp_root):
     none = jobs.refresh_late_years(spark, sf001, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc),
                                    jobs.LakePaths.under(f"{tmp_root}/none"))
     assert none.count() == 0
+
+
+def test_compaction_merges_many_files_per_day(spark, sf001, tmp_root):
+    from tarmac.operators.aggregates import daily_mean
+    from tarmac.operators.partitions import write_partitions
+    from tarmac.schemas import DAILY_PARTITIONS
+
+    folder = f"{tmp_root}/daily"
+    rows = daily_mean(jobs.flights(spark, sf001)).where(F.col("flight_year") == 2013)
+    # Two passes with a random spread leave several files in most day folders.
+    write_partitions(rows.where(F.col("flight_month") <= 6).repartition(6), folder, DAILY_PARTITIONS)
+    write_partitions(rows.where(F.col("flight_month") > 6).repartition(6), folder, DAILY_PARTITIONS)
+    before = glob.glob(f"{folder}/flight_year=*/flight_month=*/flight_date=*")
+    assert any(len(_data_files(d)) > 1 for d in before)
+    target = jobs.compact_table(spark, folder)
+    after = glob.glob(f"{target}/flight_year=*/flight_month=*/flight_date=*")
+    assert len(after) == len(before) and all(len(_data_files(d)) == 1 for d in after)
+    assert_same_rows(spark_rows(jobs.read_daily_table(spark, target)), spark_rows(rows))
