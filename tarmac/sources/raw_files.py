@@ -24,29 +24,25 @@ from tarmac.operators.joins import broadcast_if_bounded
 from tarmac.session import checkpoint_root
 
 
-def read_raw_lines(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Lines of every CSV file below ``raw_root`` (``year=YYYY/*.csv``).
+def text_columns() -> list[F.Column]:
+    """Columns to select from a text read of raw files before numbering."""
+    return [
+        F.col("value").alias("line"),
+        F.col("year").cast("int").alias("year"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    ]
 
-    Returns ``file_name`` (path below ``raw_root``), ``line_number`` (from
-    1), ``line``, ``year`` (from the folder) and ``received_at`` (the file's
-    modification time, when it landed). The text reader drops a UTF-8
-    byte-order mark at the start of a file; the header parser ignores one
-    either way.
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Give each text row its file name and exact line number.
+
+    ``text`` holds the columns of ``text_columns`` for a set of whole files
+    (a batch read or one streaming micro-batch).
     """
-    base = raw_root.rstrip("/")
-    text = (
-        spark.read.option("recursiveFileLookup", "false")
-        .option("pathGlobFilter", "*.csv")
-        .text(base)
-        .select(
-            F.col("value").alias("line"),
-            F.col("year").cast("int").alias("year"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
+    spark = text.sparkSession
+    text = text.withColumn("row_id", F.monotonically_increasing_id())
     splits = text.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("lines")
     )
@@ -62,3 +58,16 @@ def read_raw_lines(spark: SparkSession, raw_root: str) -> DataFrame:
         "year",
         "received_at",
     )
+
+
+def read_raw_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Lines of every CSV file below ``raw_root`` (``year=YYYY/*.csv``).
+
+    Returns ``file_name`` (path below ``raw_root``), ``line_number`` (from
+    1), ``line``, ``year`` (from the folder) and ``received_at`` (the file's
+    modification time, when it landed). The text reader drops a UTF-8
+    byte-order mark at the start of a file; the header parser ignores one
+    either way.
+    """
+    text = spark.read.option("pathGlobFilter", "*.csv").text(raw_root.rstrip("/")).select(*text_columns())
+    return number_lines(text)

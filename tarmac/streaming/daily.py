@@ -23,6 +23,7 @@ from tarmac.operators.partitions import path_exists, write_partitions
 from tarmac.operators.upsert import replace_by_key
 from tarmac.session import checkpoint_root, run_folder
 from tarmac.sources.tables import FLIGHTS, read_table
+from tarmac.streaming.files import KEEP_FILES_FOR
 
 KEY = ["flight_date", "origin_airport"]
 COLUMNS = ["flight_year", "flight_month", "flight_date", "origin_airport", "n_flights", "avg_dep_delay_time"]
@@ -73,7 +74,7 @@ def run_daily_stream(
     spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_trigger: int | None = None
 ) -> None:
     """Process every stage file available under ``source`` and stop."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES_FOR)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (

@@ -25,7 +25,9 @@ from tarmac.operators.partitions import path_exists, write_partitions
 from tarmac.schemas import STAGE_SCHEMA
 from tarmac.session import checkpoint_root, run_folder
 from tarmac.sources import raw_csv
+from tarmac.sources.raw_files import number_lines, text_columns
 from tarmac.sources.tables import CSV_LINES, read_table
+from tarmac.streaming.files import KEEP_FILES_FOR
 
 LOG_SCHEMA = T.StructType(
     [
@@ -73,7 +75,7 @@ def run_ingest_stream(
     spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_trigger: int | None = None
 ) -> None:
     """Process every line file available under ``source`` and stop."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES_FOR)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (
@@ -86,6 +88,32 @@ def run_ingest_stream(
     query.awaitTermination()
 
 
+def run_csv_ingest_stream(
+    spark: SparkSession, raw_root: str, base: str, files_per_trigger: int | None = None
+) -> None:
+    """Ingest CSV files landing under ``raw_root/year=YYYY/`` and stop when caught up.
+
+    Each micro-batch holds whole files; their lines are numbered exactly
+    (see ``sources.raw_files``) and then parsed like the line table.
+    """
+    reader = (
+        spark.readStream.schema("value string, year int")
+        .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", KEEP_FILES_FOR)
+    )
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    query = (
+        reader.text(raw_root.rstrip("/"))
+        .select(*text_columns())
+        .writeStream.foreachBatch(lambda df, epoch: ingest_micro_batch(spark, number_lines(df), epoch, base))
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def stage_table(spark: SparkSession, base: str) -> DataFrame:
     """The stage rows ingested so far, in stage column order."""
     schema = T.StructType([*STAGE_SCHEMA.fields, T.StructField("ingest_batch", T.LongType())])

@@ -32,6 +32,7 @@ from tarmac.operators.upsert import batch_key_report, replace_by_key
 from tarmac.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_KEY
 from tarmac.session import checkpoint_root, run_folder
 from tarmac.sources.tables import UPDATES, anomalies, read_table
+from tarmac.streaming.files import KEEP_FILES_FOR
 
 VERSION_SCHEMA = T.StructType(
     [
@@ -102,7 +103,7 @@ def run_update_stream(
     in ``state``/checkpoint, so calling again later processes only files
     that arrived since.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES_FOR)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (

@@ -112,3 +112,21 @@ def test_daily_stream_equals_batch_means_with_late_rows(spark, sf001, tmp_root):
     base = f"{tmp_root}/files"
     daily.run_daily_stream(spark, land, fl.schema, base, files_per_trigger=4)
     assert_same_rows(spark_rows(daily.daily_table(spark, base)), want)
+
+
+def test_ingest_stream_from_csv_files(spark, sf001, tmp_root):
+    from tests.test_raw_files import _write_files
+
+    all_files = f"{tmp_root}/all"
+    _write_files(sf001, all_files)
+    landing = f"{tmp_root}/landing"
+    years = sorted(os.listdir(all_files))
+    base = f"{tmp_root}/state"
+    # Two deliveries: the first half of the year folders, then the rest.
+    os.makedirs(landing)
+    for batch in (years[: len(years) // 2], years[len(years) // 2 :]):
+        for folder in batch:
+            os.replace(os.path.join(all_files, folder), os.path.join(landing, folder))
+        ingest.run_csv_ingest_stream(spark, landing, base, files_per_trigger=3)
+    want = _norm_rows(brute_force(sf001)[0])
+    assert_same_rows(spark_rows(ingest.stage_table(spark, base)), want)
