@@ -82,7 +82,7 @@ def register_raw_table(spark: SparkSession, lines: DataFrame, inferred: DataFram
     """Expose the raw lines as a typed table with the inferred column types.
 
     The inferred schema is one row per column (a few dozen rows) and is
-    read on the driver to declare the view; the rows themselves stay lazy:
+    collected to declare the view; the rows themselves stay lazy:
     each field binds by its file's header name, and ``year`` comes from the
     folder.
     """

@@ -1,9 +1,11 @@
 """Ingest raw CSV files as they land, appending typed rows to the stage table.
 
-The raw zone arrives as files of text lines (file name, line number, line,
-folder year, arrival time). A Structured Streaming query picks up new line
-files; each micro-batch is parsed with the batch parser (header binding,
-quote-aware split, typing) inside ``foreachBatch``.
+Two feeds are supported: files of text lines (file name, line number,
+line, folder year, arrival time) and the CSV files themselves landing
+under ``year=YYYY/`` folders, whose lines are numbered on the way in. A
+Structured Streaming query picks up new files; each micro-batch is parsed
+with the batch parser (header binding, quote-aware split, typing) inside
+``foreachBatch``.
 
 Stage rows are stored partitioned by ``year`` and then by the micro-batch
 that loaded them (``ingest_batch``). A replayed micro-batch overwrites
