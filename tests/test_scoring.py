@@ -96,3 +96,64 @@ def test_national_and_multi_year(spark, sf001):
     assert nat.count() == nat.select("fl_date").distinct().count()
     multi = scoring.multi_year_airport_anomalies(spark, sf001)
     assert multi.count() == len(duck_rows(AVG_DELAY_BY_DAY_SQL, sf001))
+
+
+def _brute_force_raw(values, keys, group, seed=42, trees=100, sample=256):
+    """The forest written plainly: one tree at a time, recursive splits."""
+    import hashlib
+
+    p = 2**31 - 1
+
+    def h(text):
+        return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) % p
+
+    def c(m):
+        if m <= 1:
+            return 0.0
+        if m == 2:
+            return 1.0
+        return 2.0 * (math.log(m - 1) + 0.5772156649015329) - 2.0 * (m - 1) / m
+
+    n = len(values)
+    psi = min(sample, n)
+    totals = [0.0] * n
+    for t in range(trees):
+        a = 1 + h(f"a|{seed}|{group}|{t}") % (p - 1)
+        b = h(f"b|{seed}|{group}|{t}")
+
+        def draw(s):
+            return (a * h(s) + b) % p
+
+        order = sorted(range(n), key=lambda i: (draw(f"r|{keys[i]}"), keys[i]))
+        sampled = [values[i] for i in order[:psi]]
+
+        def grow(node, depth, pts):
+            lo, hi = min(pts), max(pts)
+            if hi > lo and 2**depth < psi:
+                cut = lo + (draw(f"n|{node}") / p) * (hi - lo)
+                return ("split", cut, grow(2 * node, depth + 1, [x for x in pts if x <= cut]) if any(x <= cut for x in pts) else ("leaf", 0),
+                        grow(2 * node + 1, depth + 1, [x for x in pts if x > cut]) if any(x > cut for x in pts) else ("leaf", 0))
+            return ("leaf", len(pts))
+
+        tree = grow(1, 0, sampled)
+        for i, x in enumerate(values):
+            node, depth = tree, 0
+            while node[0] == "split":
+                node = node[3] if x > node[1] else node[2]
+                depth += 1
+            totals[i] += depth + c(node[1])
+    return [-(2.0 ** (-(tot / trees) / c(psi))) for tot in totals]
+
+
+@pytest.mark.parametrize("n,ties", [(5, False), (40, True), (300, False), (300, True)])
+def test_vectorised_forest_equals_plain_forest(n, ties):
+    from tarmac.operators.isolation_forest import raw_scores
+
+    rng = np.random.default_rng(n)
+    values = rng.normal(0, 10, n)
+    if ties:
+        values = np.round(values / 5) * 5
+    keys = _days(n)
+    fast = raw_scores(values, keys, "2011|CCC", 42, 30, 256)
+    slow = _brute_force_raw(list(values), keys, "2011|CCC", trees=30)
+    assert np.allclose(fast, slow, rtol=0, atol=1e-12)
