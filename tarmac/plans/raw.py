@@ -22,7 +22,12 @@ def quarantine_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_file_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """One row per raw file: arrival, header shape, line counts, date span."""
+    """One row per raw file: arrival, header shape, line counts, date span.
+
+    Line counts and the date span come from one parse of the lines; the
+    header rows (line 1) are read separately, which Parquet row-group
+    statistics make cheap.
+    """
     lines = csv_lines(spark, root)
     headers = lines.where(F.col("line_number") == 1).select(
         "file_name",
@@ -35,22 +40,20 @@ def raw_file_inventory(spark: SparkSession, root: str) -> DataFrame:
         ).alias("header_names_ok"),
     )
     parsed = raw_csv.with_headers(lines)
-    loaded = raw_csv.typed_rows(parsed, ["file_name"]).select("file_name", "fl_date")
-    dates = loaded.groupBy("file_name").agg(
-        F.min("fl_date").alias("first_date"), F.max("fl_date").alias("last_date")
-    )
-    counts = parsed.groupBy("file_name").agg(
-        F.sum(F.when(~F.col("is_empty"), 1).otherwise(0)).cast("bigint").alias("data_lines"),
+    typed = raw_csv.typed_rows(parsed, ["file_name", "is_empty", "field_count_ok"], loadable_only=False)
+    filled = ~F.col("is_empty")
+    loaded = filled & F.col("field_count_ok")
+    counts = typed.groupBy("file_name").agg(
+        F.sum(F.when(filled, 1).otherwise(0)).cast("bigint").alias("data_lines"),
         F.sum(F.when(F.col("is_empty"), 1).otherwise(0)).cast("bigint").alias("empty_lines"),
-        F.sum(F.when(~F.col("is_empty") & ~F.col("field_count_ok"), 1).otherwise(0))
-        .cast("bigint")
-        .alias("rejected_lines"),
+        F.sum(F.when(filled & ~F.col("field_count_ok"), 1).otherwise(0)).cast("bigint").alias("rejected_lines"),
+        F.min(F.when(loaded, F.col("fl_date"))).alias("first_date"),
+        F.max(F.when(loaded, F.col("fl_date"))).alias("last_date"),
     )
     files = lines.groupBy("file_name").agg(F.min("year").alias("year"), F.min("received_at").alias("received_at"))
     return (
         files.join(headers, "file_name", "left")
         .join(counts, "file_name", "left")
-        .join(dates, "file_name", "left")
         .select(
             "file_name",
             "year",
