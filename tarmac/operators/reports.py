@@ -32,18 +32,28 @@ def _point() -> F.Column:
 def series(anomalies: DataFrame, keys: tuple[str, ...] = ("flight_year", "origin_airport")) -> DataFrame:
     """Per group, every row with a mean as a point, sorted by date, mean, label.
 
-    One airport-year holds at most a year of days (plus repeats), so the
-    collected list per group is bounded by the calendar.
+    Identical points are first counted (combined map-side), so copies of a
+    row travel through the shuffle once with their count and are expanded
+    only in the final list; one airport-year holds at most a year of
+    distinct days.
     """
     has_mean = F.col("avg_dep_delay_time").isNotNull()
     red = has_mean & F.coalesce(F.col("outlier") == F.lit("yes"), F.lit(False))
-    return anomalies.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.when(has_mean, _point()))).alias("points"),
-        F.sum(F.when(has_mean & ~red, 1).otherwise(0)).cast("bigint").alias("n_blue"),
-        F.sum(F.when(red, 1).otherwise(0)).cast("bigint").alias("n_red"),
+    per_point = anomalies.groupBy(*keys, "flight_date", "avg_dep_delay_time", "outlier").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    counted = F.struct(_point().alias("p"), F.col("copies").alias("n"))
+    grouped = per_point.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(has_mean, counted))).alias("__pts"),
+        F.sum(F.when(has_mean & ~red, F.col("copies")).otherwise(0)).cast("bigint").alias("n_blue"),
+        F.sum(F.when(red, F.col("copies")).otherwise(0)).cast("bigint").alias("n_red"),
         F.min(F.when(has_mean, F.col("flight_date"))).alias("first_date"),
         F.max(F.when(has_mean, F.col("flight_date"))).alias("last_date"),
     )
+    points = F.flatten(F.transform("__pts", lambda x: F.array_repeat(x["p"], x["n"].cast("int"))))
+    return grouped.withColumn("points", points).drop("__pts").select(
+        *keys, "points", "n_blue", "n_red", "first_date", "last_date"
+    )
 
 
 def _xml_escape(c: F.Column) -> F.Column:

@@ -10,7 +10,7 @@ pass by taking, per key, the rows of the last loadable batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_KEY
@@ -78,9 +78,19 @@ def last_loadable_rows(
         "repeated_key_rows",
     )
     good = updates.join(report.where(F.col("loadable")).select(order), order, "left_semi")
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    latest = good.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-    return latest, rejected
+    return newest_per_key(good, order, keys), rejected
+
+
+def newest_per_key(rows: DataFrame, order: str, keys: list[str] = WAREHOUSE_KEY) -> DataFrame:
+    """For each key, the row with the highest ``order`` value.
+
+    A ``max`` over a struct led by ``order`` is a hash aggregate with a
+    map-side partial step, so a key that recurs in many batches is reduced
+    before the shuffle instead of gathering in one task.
+    """
+    rest = [c for c in rows.columns if c not in keys and c != order]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("__best"))
+    return best.select(*keys, "__best.*").select(*rows.columns)
 
 
 def latest_per_key(table: DataFrame, keys: list[str] = WAREHOUSE_KEY) -> DataFrame:

@@ -144,11 +144,15 @@ GROUP BY a.flight_year
 
 
 def warehouse_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Per year, rows breaking the table's rules: repeats, gaps, bad labels or dates."""
+    """Per year, rows breaking the table's rules: repeats, gaps, bad labels or dates.
+
+    Rows are counted per full row and per key with grouped counts (combined
+    map-side), so a key copied by many runs never gathers in one task.
+    """
     a = anomalies(spark, root)
     full = a.groupBy(*WAREHOUSE_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    key_rows = F.sum("c").over(Window.partitionBy(*WAREHOUSE_KEY))
-    full = full.withColumn("key_rows", key_rows)
+    per_key = a.groupBy(*WAREHOUSE_KEY).agg(F.count(F.lit(1)).alias("key_rows"))
+    full = full.join(per_key, WAREHOUSE_KEY)
     expected = F.when(F.col("score") < 0, F.lit("yes")).otherwise(F.lit("no"))
     label_bad = ~F.col("outlier").eqNullSafe(expected)
     date_bad = ~F.col("flight_year").eqNullSafe(F.year("flight_date")) | ~F.col("flight_month").eqNullSafe(

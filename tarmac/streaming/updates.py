@@ -22,13 +22,13 @@ batch is never split across micro-batches).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.operators import warehouse
 from tarmac.operators.partitions import path_exists, write_partitions
-from tarmac.operators.upsert import batch_key_report, replace_by_key
+from tarmac.operators.upsert import batch_key_report, newest_per_key, replace_by_key
 from tarmac.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_KEY
 from tarmac.session import checkpoint_root, run_folder
 from tarmac.sources.tables import UPDATES, anomalies, read_table
@@ -65,11 +65,7 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch: int, target:
     write_partitions(rejected, f"{state}/skipped_batches", ["epoch"], dynamic=True)
 
     good = batch.join(report.where("loadable").select("batch_id"), "batch_id", "left_semi")
-    newest = (
-        good.withColumn("__rn", F.row_number().over(Window.partitionBy(*WAREHOUSE_KEY).orderBy(F.desc("batch_id"))))
-        .where("__rn = 1")
-        .drop("__rn")
-    )
+    newest = newest_per_key(good, "batch_id", WAREHOUSE_KEY)
     versions = _versions(spark, f"{state}/key_versions")
     older = versions.select(*WAREHOUSE_KEY, F.col("batch_id").alias("__seen"))
     fresh = (
