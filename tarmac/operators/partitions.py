@@ -21,24 +21,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Data files below ``path`` (recursive), skipping markers such as _SUCCESS."""
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    it = fs.listFiles(jpath, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath()
-        name = p.getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        if suffix and not name.endswith(suffix):
-            continue
-        out.append(p.toString())
-    return out
-
-
 def write_partitions(
     df: DataFrame,
     path: str,

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.labels import colour_of, report_key, report_title
 
-POINT_FIELDS = ["flight_date", "avg_dep_delay_time", "outlier", "colour"]
-
 # Drawing area of the SVG, in pixels.
 WIDTH, HEIGHT = 800, 420
 LEFT, RIGHT, TOP, BOTTOM = 70, 780, 40, 370

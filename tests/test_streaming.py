@@ -130,3 +130,33 @@ def test_ingest_stream_from_csv_files(spark, sf001, tmp_root):
         ingest.run_csv_ingest_stream(spark, landing, base, files_per_trigger=3)
     want = _norm_rows(brute_force(sf001)[0])
     assert_same_rows(spark_rows(ingest.stage_table(spark, base)), want)
+
+
+def test_batch_fold_of_all_updates_equals_sequential_loads(spark, sf001, tmp_root):
+    from tests.compare import _norm, _sort_key
+
+    path = f"{tmp_root}/wh"
+    warehouse.ensure_table(spark, path, seed=spark.read.parquet(f"{sf001}/departure_anomalies.parquet"))
+    rejected = warehouse.apply_batches(spark, path, read_table(spark, sf001, UPDATES))
+    want = sorted((tuple(_norm(v) for v in r) for r in sequential_updates(sf001)), key=_sort_key)
+    assert_same_rows(spark_rows(warehouse.read_table(spark, path)), want)
+    assert {r.reason for r in rejected.collect()} <= {"null_key", "repeated_key"}
+
+
+def test_ingest_marks_years_that_get_files_later(spark, sf001, tmp_root):
+    land = f"{tmp_root}/landing"
+    os.makedirs(land)
+    lines = read_table(spark, sf001, CSV_LINES)
+    base = f"{tmp_root}/state"
+    first = lines.where(F.col("file_name").endswith("_00.csv"))
+    second = lines.where(~F.col("file_name").endswith("_00.csv"))
+    _land(spark, first, land, "a", "file_name")
+    ingest.run_ingest_stream(spark, land, lines.schema, base)
+    assert ingest.marked_years(spark, base).count() == 0
+    _land(spark, second, land, "b", "file_name")
+    ingest.run_ingest_stream(spark, land, lines.schema, base)
+    marked = {r.year for r in ingest.marked_years(spark, base).collect()}
+    both = {r.year for r in first.select("year").distinct().collect()} & {
+        r.year for r in second.select("year").distinct().collect()
+    }
+    assert marked == both
