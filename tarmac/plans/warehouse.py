@@ -423,3 +423,38 @@ def annual_reports(
     """One scatter report per airport for a year, stored per year and airport."""
     out = reports_dir or run_folder(spark, "reports")
     return annual_reports_of(anomalies(spark, root), year, out)
+
+
+OUTLIER_DAY_STREAKS_SQL = """
+WITH d AS (
+  SELECT DISTINCT origin_airport, flight_date FROM departure_anomalies WHERE outlier = 'yes'
+), i AS (
+  SELECT origin_airport, flight_date,
+         flight_date - CAST(row_number() OVER (PARTITION BY origin_airport ORDER BY flight_date) AS INTEGER) AS island
+  FROM d
+)
+SELECT origin_airport, min(flight_date) AS streak_start, max(flight_date) AS streak_end, count(*) AS days
+FROM i GROUP BY origin_airport, island HAVING count(*) >= 2
+"""
+
+
+def outlier_day_streaks(spark: SparkSession, root: str, min_days: int = 2) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive outlier days per airport.
+
+    Distinct outlier days first (repeated warehouse rows collapse map-side),
+    then gaps and islands over each airport's outlier days, a set bounded
+    by the calendar.
+    """
+    days = anomalies(spark, root).where(_is_yes()).select("origin_airport", "flight_date").distinct()
+    w = Window.partitionBy("origin_airport").orderBy("flight_date")
+    islands = days.withColumn("island", F.unix_date("flight_date") - F.row_number().over(w))
+    return (
+        islands.groupBy("origin_airport", "island")
+        .agg(
+            F.min("flight_date").alias("streak_start"),
+            F.max("flight_date").alias("streak_end"),
+            F.count(F.lit(1)).alias("days"),
+        )
+        .where(F.col("days") >= min_days)
+        .drop("island")
+    )

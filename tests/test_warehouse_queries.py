@@ -15,6 +15,7 @@ CASES = [
     (warehouse.upsert_scored_days, warehouse.UPSERT_SCORED_DAYS_SQL),
     (warehouse.reconcile_warehouse_with_lake, warehouse.RECONCILE_WAREHOUSE_WITH_LAKE_SQL),
     (warehouse.report_series, warehouse.REPORT_SERIES_SQL),
+    (warehouse.outlier_day_streaks, warehouse.OUTLIER_DAY_STREAKS_SQL),
     (dashboard.dashboard_dataset, dashboard.DASHBOARD_DATASET_SQL),
     (dashboard.anomaly_days_dashboard, dashboard.ANOMALY_DAYS_DASHBOARD_SQL),
     (dashboard.airport_dashboard_slice, dashboard.AIRPORT_DASHBOARD_SLICE_SQL),
