@@ -115,6 +115,8 @@ def raw_scores(x: np.ndarray, keys: list[str], group: str, seed: int, trees: int
         is_leaf[:, nodes] = ~split
         threshold[:, nodes] = cut
         leaf_size[:, nodes] = count
+        if not split.any():
+            break
         if depth < max_depth:
             left, right = 2 * nodes, 2 * nodes + 1
             start[:, left] = np.where(split, lo_i, 0)
@@ -127,6 +129,8 @@ def raw_scores(x: np.ndarray, keys: list[str], group: str, seed: int, trees: int
     path_depth = np.zeros((trees, u_count), dtype=np.float64)
     for _ in range(max_depth + 1):
         leaf = is_leaf[tree_ix, node]
+        if leaf.all():
+            break
         go_right = uniq[None, :] > threshold[tree_ix, node]
         node = np.where(leaf, node, 2 * node + go_right)
         path_depth += ~leaf
