@@ -105,10 +105,13 @@ def read_stage(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return spark.read.schema(STAGE_SCHEMA).parquet(paths.stage)
 
 
-def raw_lines(spark: SparkSession, root: str, raw_files: str | None = None) -> DataFrame:
-    """The raw zone as lines: from CSV files under ``raw_files`` when given,
-    else from the ``flight_csv_lines`` table in ``root``."""
-    return read_raw_lines(spark, raw_files) if raw_files else csv_lines(spark, root)
+def raw_lines(spark: SparkSession, root: str, year: int, raw_files: str | None = None) -> DataFrame:
+    """One year of the raw zone as lines: from CSV files under ``raw_files``
+    when given (only that year's folder is read), else from the
+    ``flight_csv_lines`` table in ``root``."""
+    if raw_files:
+        return read_raw_lines(spark, raw_files, years=[year])
+    return csv_lines(spark, root).where(F.col("year") == F.lit(year))
 
 
 def raw_to_stage(
@@ -126,7 +129,7 @@ def raw_to_stage(
     and registers the stage table.
     """
     paths = paths or default_paths(spark, "raw-to-stage")
-    lines = raw_lines(spark, root, raw_files).where(F.col("year") == F.lit(year))
+    lines = raw_lines(spark, root, year, raw_files)
     load_raw_lines(spark, lines, paths)
     return read_partition(spark, paths.stage, {"year": year}, STAGE_SCHEMA).select(*STAGE_SCHEMA.names)
 
@@ -345,7 +348,7 @@ def run_year(
     run before later zones are touched. Returns the warehouse table.
     """
     paths = paths or default_paths(spark, "run-year")
-    lines = raw_lines(spark, root, raw_files).where(F.col("year") == F.lit(year))
+    lines = raw_lines(spark, root, year, raw_files)
     load_raw_lines(spark, lines, paths)
     stage = read_stage(spark, paths)
     write_daily(spark, year_daily_mean(stage, year), paths)

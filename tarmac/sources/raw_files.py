@@ -60,14 +60,17 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def read_raw_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+def read_raw_lines(spark: SparkSession, raw_root: str, years: list[int] | None = None) -> DataFrame:
     """Lines of every CSV file below ``raw_root`` (``year=YYYY/*.csv``).
 
     Returns ``file_name`` (path below ``raw_root``), ``line_number`` (from
     1), ``line``, ``year`` (from the folder) and ``received_at`` (the file's
     modification time, when it landed). The text reader drops a UTF-8
     byte-order mark at the start of a file; the header parser ignores one
-    either way.
+    either way. With ``years``, only those year folders are listed and read
+    (a partition filter on the scan, applied before lines are numbered).
     """
     text = spark.read.option("pathGlobFilter", "*.csv").text(raw_root.rstrip("/")).select(*text_columns())
+    if years is not None:
+        text = text.where(F.col("year").isin(list(years)))
     return number_lines(text)

@@ -72,3 +72,15 @@ def test_register_csv_table(spark, tmp_root):
     table = spark.table("default.small_csv")
     assert sorted(r.year for r in table.collect()) == [2009, 2009, 2010]
     assert dict((f.name, f.dataType.simpleString()) for f in table.schema.fields)["A"] == "double"
+
+
+def test_year_filter_reads_only_that_folder(spark, sf001, tmp_root):
+    raw = os.path.join(tmp_root, "raw")
+    _write_files(sf001, raw)
+    lines = read_raw_lines(spark, raw, years=[2012])
+    assert {r.year for r in lines.select("year").distinct().collect()} == {2012}
+    plan = lines._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and all("2012" in line for line in filters)
