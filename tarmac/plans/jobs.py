@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import warehouse
 from tarmac.operators.aggregates import daily_mean, year_daily_mean
 from tarmac.operators.partitions import new_version_path, path_exists, read_partition, write_partitions
-from tarmac.plans.raw import DEFAULT_LAST_RUN, years_to_rerun_of
+from tarmac.plans.raw import DEFAULT_LAST_RUN, late_years_in_files, years_to_rerun_of
 from tarmac.plans.scoring import DEFAULT_SEED, score_daily
 from tarmac.plans.warehouse import DEFAULT_YEAR, annual_reports_of
 from tarmac.schemas import DAILY_PARTITIONS, DAILY_SCHEMA, STAGE_SCHEMA, WAREHOUSE_COLUMNS
@@ -256,18 +256,31 @@ def resume_analytics_backfill(
 
 
 def refresh_late_years(
-    spark: SparkSession, root: str, last_run: dt.datetime = DEFAULT_LAST_RUN, paths: LakePaths | None = None
+    spark: SparkSession,
+    root: str,
+    last_run: dt.datetime = DEFAULT_LAST_RUN,
+    paths: LakePaths | None = None,
+    raw_files: str | None = None,
 ) -> DataFrame:
     """Rebuild stage and daily means of every year with files newer than ``last_run``.
 
     All such years are rebuilt in one pass from all their files, early and
-    late; other years are not read or written. Records ``last_run`` for the
-    next run and returns the rebuilt daily means.
+    late; other years are not read or written. With ``raw_files`` the late
+    years come from the file listing and only their folders are read.
+    Records ``last_run`` for the next run and returns the rebuilt daily
+    means.
     """
     paths = paths or default_paths(spark, "refresh")
-    lines = csv_lines(spark, root)
-    late_years = years_to_rerun_of(lines, last_run).select("year").checkpoint(eager=True)
-    load_raw_lines(spark, lines.join(late_years, "year", "left_semi"), paths)
+    if raw_files:
+        years = late_years_in_files(spark, raw_files, last_run)
+        late_years = spark.createDataFrame([(y,) for y in years], "year int")
+        lines = read_raw_lines(spark, raw_files, years=years) if years else None
+    else:
+        lines = csv_lines(spark, root)
+        late_years = years_to_rerun_of(lines, last_run).select("year").checkpoint(eager=True)
+        lines = lines.join(late_years, "year", "left_semi")
+    if lines is not None:
+        load_raw_lines(spark, lines, paths)
     stage = read_stage(spark, paths).join(late_years, "year", "left_semi")
     daily = daily_mean(stage.where(F.year("fl_date") == F.col("year")))
     write_daily(spark, daily, paths)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.session import checkpoint_root
 from tarmac.sources import raw_csv
+from tarmac.sources.raw_files import list_raw_files, read_raw_lines
 from tarmac.sources.tables import csv_lines
 
 # When every year was last processed, if no time is given: after the
@@ -157,3 +158,31 @@ GROUP BY year
 def years_to_rerun(spark: SparkSession, root: str, last_run: dt.datetime = DEFAULT_LAST_RUN) -> DataFrame:
     """Years with raw files that arrived after ``last_run``, which must be rerun."""
     return years_to_rerun_of(csv_lines(spark, root), last_run)
+
+
+def late_years_in_files(spark: SparkSession, raw_root: str, last_run: dt.datetime) -> list[int]:
+    """Years of CSV files under ``raw_root`` modified after ``last_run``.
+
+    Uses the file listing only (no content is read); the result is a list
+    of years, a handful of values.
+    """
+    late = list_raw_files(spark, raw_root).where(F.col("received_at") > F.lit(last_run))
+    return sorted(r[0] for r in late.select("year").distinct().collect())
+
+
+def years_to_rerun_files(spark: SparkSession, raw_root: str, last_run: dt.datetime = DEFAULT_LAST_RUN) -> DataFrame:
+    """``years_to_rerun`` over CSV files landing under ``raw_root/year=YYYY/``.
+
+    Late years are found from the file listing; only their folders are read
+    to count the late files' lines.
+    """
+    years = late_years_in_files(spark, raw_root, last_run)
+    if not years:
+        return years_to_rerun_of(_no_lines(spark), last_run)
+    return years_to_rerun_of(read_raw_lines(spark, raw_root, years=years), last_run)
+
+
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "file_name string, line_number bigint, line string, year int, received_at timestamp"
+    )

@@ -74,3 +74,20 @@ def read_raw_lines(spark: SparkSession, raw_root: str, years: list[int] | None =
     if years is not None:
         text = text.where(F.col("year").isin(list(years)))
     return number_lines(text)
+
+
+def list_raw_files(spark: SparkSession, raw_root: str) -> DataFrame:
+    """One row per CSV file below ``raw_root``: name, folder year, arrival, size.
+
+    A distributed listing: the binary-file source returns each file's path,
+    modification time and length without reading its content when the
+    content column is not selected.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(raw_root.rstrip("/"))
+    prefix = F.regexp_replace(F.col("path"), r"^.*?/(year=[^/]+/)", "$1")
+    return files.select(
+        prefix.alias("file_name"),
+        F.col("year").cast("int").alias("year"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("length").alias("bytes"),
+    )

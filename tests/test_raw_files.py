@@ -84,3 +84,20 @@ def test_year_filter_reads_only_that_folder(spark, sf001, tmp_root):
     )
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert filters and all("2012" in line for line in filters)
+
+
+def test_late_years_from_file_listing(spark, sf001, tmp_root):
+    from tarmac.plans import raw
+
+    folder = os.path.join(tmp_root, "raw")
+    _write_files(sf001, folder)
+    when = dt.datetime(2015, 6, 1, tzinfo=dt.timezone.utc)
+    from_files = spark_rows(raw.years_to_rerun_files(spark, folder, when))
+    from_table = spark_rows(raw.years_to_rerun(spark, sf001, when))
+    assert [r[:3] for r in from_files] == [r[:3] for r in from_table]
+
+    refreshed_files = jobs.refresh_late_years(spark, sf001, when, jobs.LakePaths.under(f"{tmp_root}/a"), raw_files=folder)
+    refreshed_table = jobs.refresh_late_years(spark, sf001, when, jobs.LakePaths.under(f"{tmp_root}/b"))
+    assert_same_rows(spark_rows(refreshed_files), spark_rows(refreshed_table))
+    later = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    assert raw.years_to_rerun_files(spark, folder, later).count() == 0
