@@ -3,8 +3,8 @@
 Examples::
 
     python -m tarmac run-year --root /data/tables --lake /data/lake/2012 --year 2012
-    spark-submit -m tarmac backfill --root s3://bucket/tables --lake s3://bucket/lake --first 2009 --last 2018
-    python -m tarmac ingest-csv --raw s3://bucket/raw --lake s3://bucket/lake
+    spark-submit --py-files tarmac.zip tarmac/__main__.py backfill --root hdfs:///tables --lake hdfs:///lake --first 2009 --last 2018
+    python -m tarmac ingest-csv --raw hdfs:///landing/raw --lake hdfs:///lake/stream
 
 ``--root`` is the folder holding the input tables (``flights.parquet``,
 ``flight_csv_lines.parquet``, ``departure_anomalies.parquet``, ...);
@@ -56,9 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     r = job("resume-analytics", "build (or resume) daily means for a range of years")
     r.add_argument("--first", type=int, default=jobs.FIRST_YEAR)
     r.add_argument("--last", type=int, default=jobs.LAST_YEAR)
-    job("refresh-late-years", "rebuild years with raw files newer than the last run").add_argument(
-        "--last-run", type=_time, required=True
-    )
+    late = job("refresh-late-years", "rebuild years with raw files newer than the last run")
+    late.add_argument("--last-run", type=_time, required=True)
+    late.add_argument("--raw-files")
     job("apply-updates", "stream pending update batches into the warehouse")
     job("daily-stream", "stream stage files into per-day means")
     c = sub.add_parser("ingest-csv", help="stream CSV files landing under year=YYYY folders into stage")
@@ -90,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "resume-analytics":
         out = jobs.resume_analytics_backfill(spark, args.root, args.first, args.last, paths)
     elif args.command == "refresh-late-years":
-        out = jobs.refresh_late_years(spark, args.root, args.last_run, paths)
+        out = jobs.refresh_late_years(spark, args.root, args.last_run, paths, raw_files=args.raw_files)
     elif args.command == "apply-updates":
         out = updates.apply_update_stream(spark, args.root, paths.warehouse, paths.state)
     else:

@@ -83,15 +83,15 @@ def publish_dashboard_view(spark: SparkSession, root: str) -> str:
     catalog.register_table(spark, "dw.airports_departure_anomalies", table_path(root, "departure_anomalies"))
     catalog.expose_schema(
         spark,
-        "spectrum_stage",
+        "stage_external",
         {"us_flights_airline_delay_cancellation": "stage.us_flights_airline_delay_cancellation"},
-        f"{base}/catalog/spectrum_stage.db",
+        f"{base}/catalog/stage_external.db",
     )
     spark.sql(
         f"""CREATE OR REPLACE VIEW dw.dashboard_dataset AS
         SELECT {DASHBOARD_SELECT_SQL}
         FROM dw.airports_departure_anomalies a
-        LEFT JOIN spectrum_stage.us_flights_airline_delay_cancellation f
+        LEFT JOIN stage_external.us_flights_airline_delay_cancellation f
           ON a.origin_airport = f.origin AND a.flight_date = f.fl_date"""
     )
     return "dw.dashboard_dataset"
