@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.flights import is_cancelled
 from tarmac.operators.joins import broadcast_if_bounded
+from tarmac.operators.upsert import latest_per_key
 from tarmac.plans.warehouse import DEFAULT_YEAR
 from tarmac.schemas import DASHBOARD_COLUMNS
 from tarmac.session import checkpoint_root
@@ -219,3 +220,81 @@ def carrier_delay_on_anomaly_days(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(is_cancelled("f.cancelled"), 1).otherwise(0)).cast("bigint").alias("cancelled_flights"),
         F.avg("f.dep_delay").alias("mean_delay"),
     )
+
+
+CARRIER_SHARE_ON_OUTLIER_DAYS_SQL = """
+WITH d AS (
+  SELECT origin_airport, flight_date, outlier FROM (
+    SELECT *, row_number() OVER (PARTITION BY flight_date, origin_airport
+        ORDER BY date_time_dag_run DESC NULLS LAST, avg_dep_delay_time DESC NULLS LAST,
+                 score DESC NULLS LAST, flight_year DESC NULLS LAST, flight_month DESC NULLS LAST,
+                 outlier DESC NULLS LAST) AS rn
+    FROM departure_anomalies
+  ) WHERE rn = 1 AND outlier IN ('yes', 'no')
+), c AS (
+  SELECT f.origin AS origin_airport, f.op_carrier AS airline_identifier,
+         count(*) FILTER (WHERE d.outlier = 'yes') AS outlier_day_flights,
+         count(*) FILTER (WHERE d.outlier = 'no') AS normal_day_flights
+  FROM flights f JOIN d ON f.origin = d.origin_airport AND f.fl_date = d.flight_date
+  GROUP BY 1, 2
+), s AS (
+  SELECT *,
+         outlier_day_flights / nullif(sum(outlier_day_flights) OVER (PARTITION BY origin_airport), 0)
+           AS outlier_day_share,
+         normal_day_flights / nullif(sum(normal_day_flights) OVER (PARTITION BY origin_airport), 0)
+           AS normal_day_share
+  FROM c
+)
+SELECT origin_airport, airline_identifier, outlier_day_flights, outlier_day_share,
+       normal_day_flights, normal_day_share, outlier_day_share - normal_day_share AS share_change
+FROM s WHERE airline_identifier IS NOT NULL
+"""
+
+
+def carrier_share_on_outlier_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each airline's share of an airport's departures on outlier days and on normal days.
+
+    A day's label is that of its latest warehouse row, so a repeated key
+    counts its flights once. Shares are of all the airport's departures on
+    that kind of day, flights without an airline code included; an airline
+    whose outlier-day share exceeds its normal-day share (``share_change``
+    above zero) is over-represented on bad days. A share is null when the
+    airport has no departures on that kind of day.
+
+    The labelled days (bounded by the calendar) are broadcast after a row
+    check; the flights are counted per (airport, airline) with a map-side
+    partial step, so a hot airport is reduced before the shuffle, and the
+    airport totals are a window over those few counted rows.
+    """
+    days = (
+        latest_per_key(anomalies(spark, root))
+        .where(F.col("outlier").isin("yes", "no"))
+        .select("origin_airport", "flight_date", "outlier")
+    )
+    a = broadcast_if_bounded(days).alias("a")
+    f = flights(spark, root).select("origin", "fl_date", "op_carrier").alias("f")
+    cond = (F.col("a.origin_airport") == F.col("f.origin")) & (F.col("a.flight_date") == F.col("f.fl_date"))
+    on_days = a.join(f, cond, "inner")
+    counts = on_days.groupBy(
+        F.col("f.origin").alias("origin_airport"), F.col("f.op_carrier").alias("airline_identifier")
+    ).agg(
+        F.sum(F.when(F.col("a.outlier") == F.lit("yes"), 1).otherwise(0)).cast("bigint").alias("outlier_day_flights"),
+        F.sum(F.when(F.col("a.outlier") == F.lit("no"), 1).otherwise(0)).cast("bigint").alias("normal_day_flights"),
+    )
+    airport = Window.partitionBy("origin_airport")
+
+    def share(c: str) -> F.Column:
+        total = F.sum(c).over(airport)
+        return F.when(total > 0, F.col(c) / total)
+
+    shares = counts.select(
+        "origin_airport",
+        "airline_identifier",
+        "outlier_day_flights",
+        share("outlier_day_flights").alias("outlier_day_share"),
+        "normal_day_flights",
+        share("normal_day_flights").alias("normal_day_share"),
+    )
+    return shares.where(F.col("airline_identifier").isNotNull()).withColumn(
+        "share_change", F.col("outlier_day_share") - F.col("normal_day_share")
+    )

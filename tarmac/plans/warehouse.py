@@ -458,3 +458,82 @@ def outlier_day_streaks(spark: SparkSession, root: str, min_days: int = 2) -> Da
         .where(F.col("days") >= min_days)
         .drop("island")
     )
+
+
+SCORING_RUN_DRIFT_SQL = """
+WITH s AS (
+  SELECT flight_date, origin_airport, date_time_dag_run, avg_dep_delay_time, score, outlier
+  FROM departure_anomalies
+  UNION ALL
+  SELECT flight_date, origin_airport, date_time_dag_run, avg_dep_delay_time, score, outlier
+  FROM anomaly_updates
+), r AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY flight_date, origin_airport, date_time_dag_run
+        ORDER BY avg_dep_delay_time DESC NULLS LAST, score DESC NULLS LAST, outlier DESC NULLS LAST) AS rn
+    FROM s
+    WHERE flight_date IS NOT NULL AND origin_airport IS NOT NULL AND date_time_dag_run IS NOT NULL
+  ) WHERE rn = 1
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY flight_date, origin_airport ORDER BY date_time_dag_run DESC) AS age,
+         count(*) OVER (PARTITION BY flight_date, origin_airport) AS runs
+  FROM r
+)
+SELECT l.flight_date, l.origin_airport, l.runs,
+       p.date_time_dag_run AS previous_run, l.date_time_dag_run AS latest_run,
+       p.score AS previous_score, l.score AS latest_score, l.score - p.score AS score_change,
+       p.outlier AS previous_outlier, l.outlier AS latest_outlier,
+       p.outlier IS DISTINCT FROM l.outlier AS label_changed,
+       l.avg_dep_delay_time - p.avg_dep_delay_time AS delay_change
+FROM k l JOIN k p ON l.flight_date = p.flight_date AND l.origin_airport = p.origin_airport
+WHERE l.age = 1 AND p.age = 2
+"""
+
+
+def scoring_run_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How an airport-day's score and label moved between its last two scoring runs.
+
+    A run is one ``date_time_dag_run``; the warehouse rows and the batches
+    still waiting to load are both outputs of scoring runs, so both count.
+    Copies of a key within one run (a batch sent twice, a repeated row)
+    are one run; if they disagree, the row with the largest mean delay,
+    then score, then label stands for the run. Keys scored in only one run,
+    rows without a key and rows without a run time are left out.
+
+    Everything is hash aggregation with a map-side partial step: copies
+    collapse per (key, run) before the first shuffle, the latest run and
+    the run count per key come from one ``max`` over a struct led by the
+    run time, and the previous run is the ``max`` over the key's older runs.
+    No key's rows are ever sorted or gathered in one place.
+    """
+    run = "date_time_dag_run"
+    values = ["avg_dep_delay_time", "score", "outlier"]
+    cols = [*WAREHOUSE_KEY, run, *values]
+    scored = anomalies(spark, root).select(*cols).unionByName(updates(spark, root).select(*cols))
+    known = scored.where(
+        F.col("flight_date").isNotNull() & F.col("origin_airport").isNotNull() & F.col(run).isNotNull()
+    )
+    per_run = known.groupBy(*WAREHOUSE_KEY, run).agg(F.max(F.struct(*values)).alias("v"))
+    runs = per_run.select(*WAREHOUSE_KEY, F.struct(F.col(run), *[F.col(f"v.{c}") for c in values]).alias("r"))
+    latest = (
+        runs.groupBy(*WAREHOUSE_KEY)
+        .agg(F.max("r").alias("latest"), F.count(F.lit(1)).alias("runs"))
+        .where(F.col("runs") >= 2)
+    )
+    older = runs.join(latest, WAREHOUSE_KEY).where(F.col(f"r.{run}") < F.col(f"latest.{run}"))
+    pairs = older.groupBy(*WAREHOUSE_KEY).agg(
+        F.max("r").alias("p"), F.max("latest").alias("l"), F.max("runs").alias("runs")
+    )
+    return pairs.select(
+        *WAREHOUSE_KEY,
+        "runs",
+        F.col(f"p.{run}").alias("previous_run"),
+        F.col(f"l.{run}").alias("latest_run"),
+        F.col("p.score").alias("previous_score"),
+        F.col("l.score").alias("latest_score"),
+        (F.col("l.score") - F.col("p.score")).alias("score_change"),
+        F.col("p.outlier").alias("previous_outlier"),
+        F.col("l.outlier").alias("latest_outlier"),
+        (~F.col("p.outlier").eqNullSafe(F.col("l.outlier"))).alias("label_changed"),
+        (F.col("l.avg_dep_delay_time") - F.col("p.avg_dep_delay_time")).alias("delay_change"),
+    )

@@ -16,11 +16,13 @@ CASES = [
     (warehouse.reconcile_warehouse_with_lake, warehouse.RECONCILE_WAREHOUSE_WITH_LAKE_SQL),
     (warehouse.report_series, warehouse.REPORT_SERIES_SQL),
     (warehouse.outlier_day_streaks, warehouse.OUTLIER_DAY_STREAKS_SQL),
+    (warehouse.scoring_run_drift, warehouse.SCORING_RUN_DRIFT_SQL),
     (dashboard.dashboard_dataset, dashboard.DASHBOARD_DATASET_SQL),
     (dashboard.anomaly_days_dashboard, dashboard.ANOMALY_DAYS_DASHBOARD_SQL),
     (dashboard.airport_dashboard_slice, dashboard.AIRPORT_DASHBOARD_SLICE_SQL),
     (dashboard.anomaly_flight_counts, dashboard.ANOMALY_FLIGHT_COUNTS_SQL),
     (dashboard.carrier_delay_on_anomaly_days, dashboard.CARRIER_DELAY_ON_ANOMALY_DAYS_SQL),
+    (dashboard.carrier_share_on_outlier_days, dashboard.CARRIER_SHARE_ON_OUTLIER_DAYS_SQL),
 ]
 
 
