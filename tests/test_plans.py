@@ -60,3 +60,13 @@ def test_forest_stage_keeps_many_tasks(spark, sf001):
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     text = _formatted(lake.top_delayed_airport_days(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_carrier_shares_count_flights_before_the_shuffle(spark, sf001):
+    text = _formatted(dashboard.carrier_share_on_outlier_days(spark, sf001))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
+    flight_scans = [s for s in schemas if "op_carrier" in s]
+    assert len(flight_scans) == 1
+    assert sorted(f.split(":")[0] for f in flight_scans[0].split(",")) == ["fl_date", "op_carrier", "origin"]
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert "partial_sum" in text
