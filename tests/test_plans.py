@@ -3,7 +3,7 @@
 import re
 
 from tarmac.operators.aggregates import year_daily_mean
-from tarmac.plans import dashboard, jobs, lake, scoring
+from tarmac.plans import dashboard, jobs, lake, scoring, warehouse
 
 
 def _plan(df) -> str:
@@ -70,3 +70,10 @@ def test_carrier_shares_count_flights_before_the_shuffle(spark, sf001):
     assert sorted(f.split(":")[0] for f in flight_scans[0].split(",")) == ["fl_date", "op_carrier", "origin"]
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     assert "partial_sum" in text
+
+
+def test_run_drift_uses_partial_aggregates_and_no_window(spark, sf001):
+    text = _formatted(warehouse.scoring_run_drift(spark, sf001))
+    assert "Window" not in text
+    assert "partial_max" in text and "partial_count" in text
+    assert "IsNotNull(date_time_dag_run)" in text
