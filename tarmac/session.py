@@ -38,12 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local session, as in tests) a fresh local folder is
-    created and registered as the checkpoint folder.
+    a local session (as in tests) may leave it unset; then a fresh local
+    folder is created and registered as the checkpoint folder. A cluster
+    session without it is an error, since a folder on the driver's disk is
+    not reachable by executors and does not survive their loss.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="tarmac-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
