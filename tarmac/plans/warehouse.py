@@ -537,3 +537,44 @@ def scoring_run_drift(spark: SparkSession, root: str) -> DataFrame:
         (~F.col("p.outlier").eqNullSafe(F.col("l.outlier"))).alias("label_changed"),
         (F.col("l.avg_dep_delay_time") - F.col("p.avg_dep_delay_time")).alias("delay_change"),
     )
+
+
+SIMULTANEOUS_OUTLIER_DAYS_SQL = """
+WITH d AS (
+  SELECT flight_date, outlier FROM (
+    SELECT *, row_number() OVER (PARTITION BY flight_date, origin_airport
+        ORDER BY date_time_dag_run DESC NULLS LAST, avg_dep_delay_time DESC NULLS LAST,
+                 score DESC NULLS LAST, flight_year DESC NULLS LAST, flight_month DESC NULLS LAST,
+                 outlier DESC NULLS LAST) AS rn
+    FROM departure_anomalies
+    WHERE flight_date IS NOT NULL AND origin_airport IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT flight_date, count(*) AS scored_airports,
+       count(*) FILTER (WHERE outlier = 'yes') AS outlier_airports,
+       CAST(count(*) FILTER (WHERE outlier = 'yes') AS DOUBLE) / count(*) AS outlier_share
+FROM d GROUP BY flight_date
+"""
+
+
+def simultaneous_outlier_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many airports were scored and how many labelled outliers at once.
+
+    Each airport-day counts once, with the label of its latest warehouse row,
+    so a repeated or rescored key neither inflates the day nor mixes labels.
+    Many outlier airports on one day point to a network-wide cause such as a
+    weather system; one or two point to local trouble.
+
+    Both steps are hash aggregates with a map-side partial step: the latest
+    row per key first (copies of a key collapse before the shuffle), then a
+    count per day over at most one row per airport-day.
+    """
+    keyed = anomalies(spark, root).where(
+        F.col("flight_date").isNotNull() & F.col("origin_airport").isNotNull()
+    )
+    latest = latest_per_key(keyed).select("flight_date", "outlier")
+    return (
+        latest.groupBy("flight_date")
+        .agg(F.count(F.lit(1)).alias("scored_airports"), _count_if(_is_yes()).alias("outlier_airports"))
+        .withColumn("outlier_share", F.col("outlier_airports") / F.col("scored_airports"))
+    )

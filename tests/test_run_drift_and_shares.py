@@ -115,3 +115,30 @@ def test_carrier_shares_count_each_labelled_day_once(spark, tmp_root):
         ("AAA", "XB", 1, 0.25, 3, 0.75, -0.5),
         ("BBB", "XA", 2, 1.0, 0, None, None),
     ]
+
+
+def test_simultaneous_outlier_days_count_each_airport_day_once(spark, tmp_root):
+    # Invented labels: a key rescored from normal to outlier, an exact copy,
+    # copies of one run that disagree, a missing label, rows without a date
+    # or airport, and a day with only normal airports.
+    current = [
+        _row("AAA", D1, 10.0, 0.1, "no", R1),
+        _row("AAA", D1, 30.0, -0.2, "yes", R2),
+        _row("BBB", D1, 20.0, -0.1, "yes", R1),
+        _row("BBB", D1, 20.0, -0.1, "yes", R1),
+        _row("CCC", D1, 5.0, 0.3, "no", R1),
+        _row("CCC", D1, 7.0, -0.1, "yes", R1),
+        _row("DDD", D1, 2.0, 0.4, None, R1),
+        _row("AAA", D2, 3.0, 0.2, "no", R1),
+        _row("BBB", D2, 4.0, 0.2, "no", None),
+        _row(None, D2, 40.0, -0.3, "yes", R1),
+        _row("AAA", None, 40.0, -0.3, "yes", R1),
+    ]
+    root = os.path.join(tmp_root, "tables")
+    _write(spark, root, "departure_anomalies", current, WAREHOUSE_SCHEMA)
+
+    got = {r.flight_date: r for r in warehouse.simultaneous_outlier_days(spark, root).collect()}
+    assert sorted(got) == [D1, D2]
+    assert (got[D1].scored_airports, got[D1].outlier_airports) == (4, 3)
+    assert math.isclose(got[D1].outlier_share, 0.75)
+    assert (got[D2].scored_airports, got[D2].outlier_airports, got[D2].outlier_share) == (2, 0, 0.0)

@@ -17,6 +17,7 @@ CASES = [
     (warehouse.report_series, warehouse.REPORT_SERIES_SQL),
     (warehouse.outlier_day_streaks, warehouse.OUTLIER_DAY_STREAKS_SQL),
     (warehouse.scoring_run_drift, warehouse.SCORING_RUN_DRIFT_SQL),
+    (warehouse.simultaneous_outlier_days, warehouse.SIMULTANEOUS_OUTLIER_DAYS_SQL),
     (dashboard.dashboard_dataset, dashboard.DASHBOARD_DATASET_SQL),
     (dashboard.anomaly_days_dashboard, dashboard.ANOMALY_DAYS_DASHBOARD_SQL),
     (dashboard.airport_dashboard_slice, dashboard.AIRPORT_DASHBOARD_SLICE_SQL),
