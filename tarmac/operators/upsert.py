@@ -84,9 +84,11 @@ def last_loadable_rows(
 def newest_per_key(rows: DataFrame, order: str, keys: list[str] = WAREHOUSE_KEY) -> DataFrame:
     """For each key, the row with the highest ``order`` value.
 
-    A ``max`` over a struct led by ``order`` is a hash aggregate with a
-    map-side partial step, so a key that recurs in many batches is reduced
-    before the shuffle instead of gathering in one task.
+    A ``max`` over a struct led by ``order`` is an aggregate with a map-side
+    partial step, so a key that recurs in many batches is reduced before the
+    shuffle instead of gathering in one task. Spark runs it as a sort
+    aggregate (a struct buffer is not a fixed-width hash buffer); the sorts
+    are per partition and spill to disk, and each key keeps one row.
     """
     rest = [c for c in rows.columns if c not in keys and c != order]
     best = rows.groupBy(*keys).agg(F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("__best"))
@@ -96,8 +98,10 @@ def newest_per_key(rows: DataFrame, order: str, keys: list[str] = WAREHOUSE_KEY)
 def latest_per_key(table: DataFrame, keys: list[str] = WAREHOUSE_KEY) -> DataFrame:
     """One row per key: latest ``date_time_dag_run``, then largest mean, then score.
 
-    Uses ``max`` over a struct that orders by those columns (nulls lowest),
-    a hash aggregate with a map-side partial step instead of a sort.
+    Uses ``max`` over a struct that orders by those columns (nulls lowest):
+    an aggregate with a map-side partial step, not a window over each key's
+    rows. Spark runs it as a sort aggregate, since a struct buffer is not a
+    fixed-width hash buffer; the per-partition sorts spill to disk.
     """
     order = ["date_time_dag_run", "avg_dep_delay_time", "score"]
     rest = [c for c in WAREHOUSE_COLUMNS if c not in order and c not in keys]

@@ -500,11 +500,12 @@ def scoring_run_drift(spark: SparkSession, root: str) -> DataFrame:
     then score, then label stands for the run. Keys scored in only one run,
     rows without a key and rows without a run time are left out.
 
-    Everything is hash aggregation with a map-side partial step: copies
+    Everything is aggregation with a map-side partial step: copies
     collapse per (key, run) before the first shuffle, the latest run and
     the run count per key come from one ``max`` over a struct led by the
     run time, and the previous run is the ``max`` over the key's older runs.
-    No key's rows are ever sorted or gathered in one place.
+    No key's rows are gathered in one place; Spark runs a struct ``max`` as
+    a sort aggregate whose per-partition sorts spill to disk.
     """
     run = "date_time_dag_run"
     values = ["avg_dep_delay_time", "score", "outlier"]
@@ -565,9 +566,10 @@ def simultaneous_outlier_days(spark: SparkSession, root: str) -> DataFrame:
     Many outlier airports on one day point to a network-wide cause such as a
     weather system; one or two point to local trouble.
 
-    Both steps are hash aggregates with a map-side partial step: the latest
-    row per key first (copies of a key collapse before the shuffle), then a
-    count per day over at most one row per airport-day.
+    Both steps are aggregates with a map-side partial step: the latest row
+    per key first (a sort aggregate over a struct; copies of a key collapse
+    before the shuffle), then a hash count per day over at most one row per
+    airport-day.
     """
     keyed = anomalies(spark, root).where(
         F.col("flight_date").isNotNull() & F.col("origin_airport").isNotNull()
