@@ -95,28 +95,26 @@ def spanning(near: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from ((int(ids[start]), int(i)) for i in ids[reached] if i != ids[start])
 
 
-def similar_registers(members: list[dict], least: float) -> Iterator[tuple[int, int]]:
+def similar_registers(ids: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, data: bytes, least: float):
     """Links between documents whose estimated similarity is at least ``least``."""
-    ids = np.array([m["id"] for m in members])
-    values = np.frombuffer(b"".join(m["registers"] for m in members), dtype="<u2").reshape(len(ids), REGISTERS)
-    equal, used = np.zeros((2, len(ids), len(ids)), dtype=np.int16)
-    for column in values.T:
-        filled = column != EMPTY
-        used += filled[:, None] | filled
-        equal += (column[:, None] == column) & filled
-    estimate = (equal / np.maximum(used, 1) - COLLISION) / (1 - COLLISION)
-    yield from spanning(estimate >= least, ids)
-
-
-def similar_sets(members: list[dict], percent: int) -> Iterator[tuple[int, int]]:
+    values = np.frombuffer(data, dtype="<u2").reshape(len(ids), REGISTERS)
+    filled = values != EMPTY
+    near = np.empty((len(ids), len(ids)), dtype=bool)
+    for row in range(len(ids)):
+        equal = ((values == values[row]) & filled).sum(axis=1)
+        used = (filled | filled[row]).sum(axis=1)
+        near[row] = (equal / used - COLLISION) / (1 - COLLISION) >= least
+    return spanning(near, ids)
+
+
+def similar_sets(ids: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, data: bytes, percent: int):
     """Links between documents whose full sets reach the threshold.
 
     With members of two blocks, only pairs across the blocks are compared.
     """
-    members.sort(key=lambda m: m["block"])
-    ids, blocks = (np.array([m[c] for m in members]) for c in ("id", "block"))
-    sets = [np.frombuffer(m["hashes"], dtype="<u8") for m in members]
-    sizes = np.array([len(s) for s in sets])
+    sets = np.split(np.frombuffer(data, dtype="<u8"), np.cumsum(sizes // 8)[:-1])
+    order = np.argsort(blocks, kind="stable")
+    ids, blocks, sizes, sets = ids[order], blocks[order], sizes[order] // 8, [sets[i] for i in order]
     starts = np.concatenate(([0], np.cumsum(sizes)))
     places = np.unique(np.concatenate(sets), return_inverse=True)[1]
     marked = np.zeros(len(places), dtype=bool)
@@ -138,11 +136,43 @@ def similar_sets(members: list[dict], percent: int) -> Iterator[tuple[int, int]]
                 yield int(ids[row]), int(ids[other])
 
 
+def new_links(edges: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Only the edges that connect what earlier ones have not."""
+    parent: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (above := parent.get(node, node)) != node:
+            parent[node] = parent.get(above, above)
+            node = above
+        return node
+
+    for a, b in edges:
+        if (low := top(a)) != (high := top(b)):
+            parent[high] = low
+            yield a, b
+
+
 def link_blocks(batches: Iterator[pa.RecordBatch], link) -> Iterator[pa.RecordBatch]:
-    """Links of all groups of members, one input row per group."""
+    """Links of all groups of members, one input row per group.
+
+    Groups of one batch often hold the same documents; links repeat only across
+    batches.
+    """
+
+    def groups(members: pa.ListArray) -> Iterator[tuple[int, int]]:
+        rows, starts = members.flatten(), members.offsets.to_numpy() - members.offsets[0].as_py()
+        ids, blocks = rows.field(0).to_numpy(), rows.field(1).to_numpy()
+        held = rows.field(2).cast(pa.large_binary())
+        at = np.frombuffer(held.buffers()[1], dtype="<i8")[held.offset : held.offset + len(held) + 1]
+        data = memoryview(held.buffers()[2])
+        for start, end in zip(starts, starts[1:]):
+            if end - start > 1:
+                part = slice(start, end)
+                yield from link(ids[part], blocks[part], np.diff(at[start : end + 1]), data[at[start] : at[end]])
+
     for batch in batches:
-        edges = [e for members in batch.column(0) for e in link(members.as_py())]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*edges)] or [[], []], schema=EDGES)
+        edges = list(new_links(groups(batch.column(0)))) if batch.num_rows else []
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*edges)] or [pa.array([], pa.int64())] * 2, schema=EDGES)
 
 
 def block_pairs(members: DataFrame, group: str, blocks: Column, *columns: str) -> DataFrame:
