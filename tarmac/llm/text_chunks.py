@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterator
 
 SLICE_CHARS = 1 << 16
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
@@ -36,12 +36,15 @@ class Remembered(dict):
         if code is None:
             code = self.encode(key)
         if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.older = dict(self)
-                self.clear()
-            self[key] = code
+            self.keep(key, code)
         return code
 
+    def keep(self, key: str, code: bytes) -> None:
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[key] = code
+
 
 def _slices(text: str) -> Iterator[str]:
     at = 0
@@ -67,11 +70,16 @@ def _plain_chunks(part: str) -> list[str]:
     return chunks
 
 
-def encode_text(text: str, first: Callable[[str], bytes], codes: Remembered) -> Iterator[bytes]:
+def encode_text(
+    text: str,
+    first: Callable[[str], bytes],
+    codes: Remembered,
+    learn: Callable[[list[str]], None] = lambda chunks: None,
+) -> Iterator[bytes]:
     """Encoded bytes of a text, slice by slice.
 
     ``first`` encodes the text's beginning; ``codes`` holds the encoded chunks
-    that follow a space.
+    that follow a space. ``learn`` may fill it for a slice's chunks beforehand.
     """
     for number, part in enumerate(_slices(text)):
         if number:
@@ -80,4 +88,5 @@ def encode_text(text: str, first: Callable[[str], bytes], codes: Remembered) ->
         if not number:
             yield first(chunks[0])
             chunks = chunks[1:]
+        learn(chunks)
         yield b"".join(map(codes.__getitem__, chunks))

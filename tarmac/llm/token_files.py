@@ -15,6 +15,7 @@ first. Repeated rows are kept as separate documents.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .batches import BATCH_BYTES
-from .text_chunks import Remembered, encode_text
+from .text_chunks import LONGEST_REMEMBERED, Remembered, encode_text
 
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 18
 PLANES = 4
+SPACE = "\u0120"  # stands for a space in the vocabulary
 SEGMENTS = pa.schema(
     [
         ("part", pa.int32()),
@@ -78,17 +80,33 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks = Remembered(lambda chunk: self.encode_whole(" " + chunk))
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def encode_whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        # The batch call without offsets is the library's fastest.
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode all new chunks of a text in one call.
+
+        A token that opens with a space starts each of them.
+        """
+        known, older = self.chunks, self.chunks.older
+        new = [c for c in set(chunks) if c not in known and c not in older and " " not in c and len(c) <= LONGEST_REMEMBERED]
+        if len(new) > 1:
+            codes = self.encode_whole(" " + " ".join(new))
+            starts = 4 * np.flatnonzero(self.opens[np.frombuffer(codes, dtype="<u4")])
+            for chunk, start, end in zip(new, starts.tolist(), [*starts[1:].tolist(), len(codes)], strict=True):
+                known.keep(chunk, codes[start:end])
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if any(s in text for s in self.special):
             return self.encode_whole(text)
-        return b"".join(encode_text(text, self.encode_whole, self.chunks))
+        return b"".join(encode_text(text, self.encode_whole, self.chunks, self.learn))
 
 
 encoder = functools.cache(LibraryEncoder)
