@@ -31,8 +31,12 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:
-    """Create the table at ``path`` if missing, from ``seed`` rows or empty."""
-    if path_exists(spark, path):
+    """Create the table at ``path`` if missing, from ``seed`` rows or empty.
+
+    A folder without Spark's success marker is what an interrupted creation
+    left behind; it is written again.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return
     rows = seed if seed is not None else spark.createDataFrame([], WAREHOUSE_SCHEMA)
     write_partitions(_with_partition(rows), path, [PARTITION], dynamic=False)
@@ -52,8 +56,9 @@ def rewrite_touched(spark: SparkSession, path: str, replacement: DataFrame) -> N
     """
     checkpoint_root(spark)
     batch = _with_partition(replacement)
-    touched = batch.select(PARTITION).distinct()
-    current = _stored(spark, path).join(touched, PARTITION, "left_semi")
+    # A few years, as plain values: the scan then skips all other partitions.
+    touched = [row[0] for row in batch.select(PARTITION).distinct().collect()]
+    current = _stored(spark, path).where(F.col(PARTITION).isin(touched))
     merged = replace_by_key(current, batch, WAREHOUSE_KEY).checkpoint(eager=True)
     write_partitions(merged, path, [PARTITION], dynamic=True)
 

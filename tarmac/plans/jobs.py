@@ -95,7 +95,17 @@ def load_raw_lines(spark: SparkSession, lines: DataFrame, paths: LakePaths) -> N
     """
     parsed = raw_csv.with_headers(lines)
     write_partitions(raw_csv.stage_rows(parsed), paths.stage, ["year"], dynamic=True)
-    write_partitions(raw_csv.rejected_lines(parsed), paths.quarantine, ["year"], dynamic=True)
+    # A year that now loads cleanly must not keep the lines rejected earlier.
+    years = [row[0] for row in lines.select(F.col("year").cast("int")).distinct().collect()]
+    counts = Observation()
+    rejected = observed = raw_csv.rejected_lines(parsed)
+    if years:
+        observed = rejected.observe(counts, *[F.count_if(F.col("year") == y).alias(str(y)) for y in years])
+    write_partitions(observed, paths.quarantine, ["year"], dynamic=True)
+    for year in years:
+        folder = f"{paths.quarantine}/year={year}"
+        if not counts.get[str(year)] and path_exists(spark, folder):
+            rejected.limit(0).drop("year").write.mode("overwrite").parquet(folder)
     _register(spark, STAGE_TABLE, paths.stage, STAGE_SCHEMA, ["year"], lines.select("year"))
 
 

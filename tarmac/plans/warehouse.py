@@ -133,7 +133,8 @@ SELECT a.flight_year, count(*) AS rows,
        count(*) FILTER (WHERE k.key_rows > 1) AS repeated_key_rows,
        CAST(count(*) - any_value(d.distinct_rows) AS BIGINT) AS exact_repeats,
        count(*) FILTER (WHERE a.avg_dep_delay_time IS NULL) AS null_delay,
-       count(*) FILTER (WHERE a.outlier IS DISTINCT FROM (CASE WHEN a.score < 0 THEN 'yes' ELSE 'no' END)) AS label_mismatch,
+       count(*) FILTER (WHERE CASE WHEN a.score IS NULL THEN a.outlier IS DISTINCT FROM 'no'
+                             ELSE (coalesce(a.outlier, '') = 'yes') <> (a.score < 0) END) AS label_mismatch,
        count(*) FILTER (WHERE a.flight_year IS DISTINCT FROM CAST(year(a.flight_date) AS INTEGER)
                            OR a.flight_month IS DISTINCT FROM CAST(month(a.flight_date) AS INTEGER)) AS date_mismatch
 FROM departure_anomalies a
@@ -153,8 +154,9 @@ def warehouse_quality(spark: SparkSession, root: str) -> DataFrame:
     full = a.groupBy(*WAREHOUSE_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     per_key = a.groupBy(*WAREHOUSE_KEY).agg(F.count(F.lit(1)).alias("key_rows"))
     full = full.join(per_key, WAREHOUSE_KEY)
-    expected = F.when(F.col("score") < 0, F.lit("yes")).otherwise(F.lit("no"))
-    label_bad = ~F.col("outlier").eqNullSafe(expected)
+    # The label is "yes" exactly for scores below zero, and "no" without a score.
+    is_yes = F.col("outlier").eqNullSafe("yes")
+    label_bad = F.when(F.col("score").isNull(), ~F.col("outlier").eqNullSafe("no")).otherwise(is_yes != (F.col("score") < 0))
     date_bad = ~F.col("flight_year").eqNullSafe(F.year("flight_date")) | ~F.col("flight_month").eqNullSafe(
         F.month("flight_date")
     )

@@ -42,12 +42,14 @@ def number_lines(text: DataFrame) -> DataFrame:
     (a batch read or one streaming micro-batch).
     """
     spark = text.sparkSession
-    text = text.withColumn("row_id", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    # Numbers need two passes. Both take the same stored lines, as a second read
+    # of the files may split them at other places.
+    text = text.withColumn("row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     splits = text.groupBy("file_path", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("lines")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    checkpoint_root(spark)
     offsets = splits.withColumn("offset", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).checkpoint(eager=True)
     numbered = text.join(broadcast_if_bounded(offsets.drop("lines")), ["file_path", "block_start"])
     prefix = F.regexp_replace(F.col("file_path"), r"^.*?/(year=[^/]+/)", "$1")
@@ -60,6 +62,12 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def raw_text(spark: SparkSession, raw_root: str, years: list[int] | None = None) -> DataFrame:
+    """Text rows of the CSV files below ``raw_root``, of some years or all."""
+    text = spark.read.option("pathGlobFilter", "*.csv").text(raw_root.rstrip("/")).select(*text_columns())
+    return text if years is None else text.where(F.col("year").isin(list(years)))
+
+
 def read_raw_lines(spark: SparkSession, raw_root: str, years: list[int] | None = None) -> DataFrame:
     """Lines of every CSV file below ``raw_root`` (``year=YYYY/*.csv``).
 
@@ -70,10 +78,7 @@ def read_raw_lines(spark: SparkSession, raw_root: str, years: list[int] | None =
     either way. With ``years``, only those year folders are listed and read
     (a partition filter on the scan, applied before lines are numbered).
     """
-    text = spark.read.option("pathGlobFilter", "*.csv").text(raw_root.rstrip("/")).select(*text_columns())
-    if years is not None:
-        text = text.where(F.col("year").isin(list(years)))
-    return number_lines(text)
+    return number_lines(raw_text(spark, raw_root, years))
 
 
 def list_raw_files(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -49,8 +49,9 @@ def upsert_days(spark: SparkSession, changed: DataFrame, path: str) -> None:
     """Replace the stored rows of every changed day; other days stay."""
     checkpoint_root(spark)
     changed = changed.select(*COLUMNS).checkpoint(eager=True)
-    touched = changed.select("flight_year").distinct()
-    current = _stored(spark, path).join(touched, "flight_year", "left_semi")
+    # A few years, as plain values: the scan then skips all other partitions.
+    touched = [row[0] for row in changed.select("flight_year").distinct().collect()]
+    current = _stored(spark, path).where(F.col("flight_year").isin(touched))
     merged = replace_by_key(current, changed, KEY).checkpoint(eager=True)
     write_partitions(merged, path, ["flight_year"], dynamic=True)
 

@@ -8,7 +8,7 @@ import duckdb
 
 from tarmac.plans import jobs
 from tarmac.sources import catalog
-from tarmac.sources.raw_files import read_raw_lines
+from tarmac.sources.raw_files import raw_text, read_raw_lines
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -79,7 +79,8 @@ def test_year_filter_reads_only_that_folder(spark, sf001, tmp_root):
     _write_files(sf001, raw)
     lines = read_raw_lines(spark, raw, years=[2012])
     assert {r.year for r in lines.select("year").distinct().collect()} == {2012}
-    plan = lines._jdf.queryExecution().explainString(
+    # Lines are stored once to be numbered; the files are read before that.
+    plan = raw_text(spark, raw, years=[2012])._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
