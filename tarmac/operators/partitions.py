@@ -53,6 +53,41 @@ def write_partitions(
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Replace the partitions that ``df`` holds, also when ``df`` reads from them.
+
+    The new contents are first written whole to a folder beside the table.
+    Spark removes an old partition before it moves the new one in; a job that
+    stops in between is completed by ``finish_replacement``, which every next
+    replacement calls first.
+    """
+    df.write.mode("overwrite").parquet(_pending(path))
+    finish_replacement(df.sparkSession, path, partition_cols)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_cols: list[str]) -> None:
+    """Move in the partitions of a replacement that was written but not completed."""
+    pending = _pending(path)
+    if not path_exists(spark, f"{pending}/_SUCCESS"):
+        return
+    rows = spark.read.parquet(pending)
+    if not rows.isEmpty():
+        write_partitions(rows, path, partition_cols)
+        # An empty table in its place: nothing is left to do.
+        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(pending)
+
+
+def clear_partition(table: DataFrame, path: str, column: str, value: object) -> None:
+    """Leave one top-level partition of the table at ``path`` without rows."""
+    folder = f"{path.rstrip('/')}/{column}={value}"
+    if path_exists(table.sparkSession, folder):
+        table.limit(0).drop(column).write.mode("overwrite").parquet(folder)
+
+
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}-pending"
+
+
 def read_partition(
     spark: SparkSession,
     root: str,

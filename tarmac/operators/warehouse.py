@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.partitions import path_exists, write_partitions
+from tarmac.operators.partitions import finish_replacement, path_exists, replace_partitions, write_partitions
 from tarmac.operators.upsert import check_batch, last_loadable_rows, replace_by_key
 from tarmac.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_KEY, WAREHOUSE_SCHEMA
 from tarmac.session import checkpoint_root
@@ -25,7 +25,8 @@ def _with_partition(df: DataFrame) -> DataFrame:
     return df.select(*WAREHOUSE_COLUMNS).withColumn(PARTITION, F.year("flight_date").cast("int"))
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table's rows with their partition column."""
     schema = T.StructType([*WAREHOUSE_SCHEMA.fields, T.StructField(PARTITION, T.IntegerType())])
     return spark.read.schema(schema).parquet(path)
 
@@ -44,23 +45,21 @@ def ensure_table(spark: SparkSession, path: str, seed: DataFrame | None = None)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows in table order."""
-    return _stored(spark, path).select(*WAREHOUSE_COLUMNS)
+    return read_stored(spark, path).select(*WAREHOUSE_COLUMNS)
 
 
 def rewrite_touched(spark: SparkSession, path: str, replacement: DataFrame) -> None:
     """Replace the rows of every key in ``replacement`` and keep the rest.
 
-    Only partitions that hold a replacement key are read and rewritten. The
-    new partition contents are checkpointed to the shared checkpoint folder
-    before the overwrite, so the write never reads the files it replaces.
+    Only partitions that hold a replacement key are read and rewritten. A
+    replacement that was interrupted is completed first, so no row is lost.
     """
-    checkpoint_root(spark)
+    finish_replacement(spark, path, [PARTITION])
     batch = _with_partition(replacement)
     # A few years, as plain values: the scan then skips all other partitions.
     touched = [row[0] for row in batch.select(PARTITION).distinct().collect()]
-    current = _stored(spark, path).where(F.col(PARTITION).isin(touched))
-    merged = replace_by_key(current, batch, WAREHOUSE_KEY).checkpoint(eager=True)
-    write_partitions(merged, path, [PARTITION], dynamic=True)
+    current = read_stored(spark, path).where(F.col(PARTITION).isin(touched))
+    replace_partitions(replace_by_key(current, batch, WAREHOUSE_KEY), path, [PARTITION])
 
 
 def load_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:

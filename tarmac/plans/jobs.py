@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import warehouse
 from tarmac.operators.aggregates import daily_mean, year_daily_mean
-from tarmac.operators.partitions import new_version_path, path_exists, read_partition, write_partitions
+from tarmac.operators.partitions import (
+    clear_partition,
+    new_version_path,
+    path_exists,
+    read_partition,
+    write_partitions,
+)
 from tarmac.plans.raw import DEFAULT_LAST_RUN, late_years_in_files, years_to_rerun_of
 from tarmac.plans.scoring import DEFAULT_SEED, score_daily
 from tarmac.plans.warehouse import DEFAULT_YEAR, annual_reports_of
@@ -103,9 +109,8 @@ def load_raw_lines(spark: SparkSession, lines: DataFrame, paths: LakePaths) -> N
         observed = rejected.observe(counts, *[F.count_if(F.col("year") == y).alias(str(y)) for y in years])
     write_partitions(observed, paths.quarantine, ["year"], dynamic=True)
     for year in years:
-        folder = f"{paths.quarantine}/year={year}"
-        if not counts.get[str(year)] and path_exists(spark, folder):
-            rejected.limit(0).drop("year").write.mode("overwrite").parquet(folder)
+        if not counts.get[str(year)]:
+            clear_partition(rejected, paths.quarantine, "year", year)
     _register(spark, STAGE_TABLE, paths.stage, STAGE_SCHEMA, ["year"], lines.select("year"))
 
 
@@ -147,18 +152,26 @@ def raw_to_stage(
 # --- stage to analytics ----------------------------------------------------------------
 
 
-def write_daily(spark: SparkSession, daily: DataFrame, paths: LakePaths, register: bool = True) -> None:
+def write_daily(
+    spark: SparkSession, daily: DataFrame, paths: LakePaths, register: bool = True, years: list[int] | None = None
+) -> None:
     """Write daily means partitioned by year, month and date, one file per day.
 
     A day holds one row per airport, so hash-partitioning by the partition
     columns gives each folder a single small file, written in parallel.
     The means (one row per airport-day, far smaller than the flights) are
     checkpointed first so that registering the written days does not
-    recompute them.
+    recompute them. ``years`` are replaced whole: a corrected file can take
+    days away. Without it, only the days present are replaced.
     """
     checkpoint_root(spark)
     daily = daily.select(*DAILY_SCHEMA.names).checkpoint(eager=True)
-    write_partitions(daily, paths.analytics, DAILY_PARTITIONS, one_file_per_partition=True, dynamic=True)
+    if years is None:
+        write_partitions(daily, paths.analytics, DAILY_PARTITIONS, one_file_per_partition=True, dynamic=True)
+    for year in years or []:
+        rows = daily.where(F.col("flight_year") == year).drop("flight_year")
+        folder = f"{paths.analytics}/flight_year={year}"
+        write_partitions(rows, folder, DAILY_PARTITIONS[1:], one_file_per_partition=True, dynamic=False)
     if register:
         _register(spark, ANALYTICS_TABLE, paths.analytics, DAILY_SCHEMA, DAILY_PARTITIONS, daily)
 
@@ -177,7 +190,7 @@ def stage_to_analytics(
     out so no other year's partitions change. Returns the written rows.
     """
     paths = paths or default_paths(spark, "stage-to-analytics")
-    write_daily(spark, year_daily_mean(flights(spark, root), year), paths)
+    write_daily(spark, year_daily_mean(flights(spark, root), year), paths, years=[year])
     return read_daily_year(spark, paths, year)
 
 
@@ -247,7 +260,7 @@ def analytics_backfill(spark: SparkSession, root: str, first: int, last: int, pa
     for year in range(first, last + 1):
         if year in done:
             continue
-        write_daily(spark, year_daily_mean(fl, year), paths)
+        write_daily(spark, year_daily_mean(fl, year), paths, years=[year])
         stamp = spark.createDataFrame([(year, dt.datetime.now(dt.timezone.utc))], "year int, finished_at timestamp")
         stamp.write.mode("append").parquet(f"{paths.state}/finished_years")
 
@@ -293,7 +306,7 @@ def refresh_late_years(
         load_raw_lines(spark, lines, paths)
     stage = read_stage(spark, paths).join(late_years, "year", "left_semi")
     daily = daily_mean(stage.where(F.year("fl_date") == F.col("year")))
-    write_daily(spark, daily, paths)
+    write_daily(spark, daily, paths, years=[row[0] for row in late_years.collect()])
     spark.createDataFrame([(last_run,)], "last_run timestamp").write.mode("overwrite").parquet(
         f"{paths.state}/last_run"
     )
@@ -374,7 +387,7 @@ def run_year(
     lines = raw_lines(spark, root, year, raw_files)
     load_raw_lines(spark, lines, paths)
     stage = read_stage(spark, paths)
-    write_daily(spark, year_daily_mean(stage, year), paths)
+    write_daily(spark, year_daily_mean(stage, year), paths, years=[year])
     daily = read_daily_year(spark, paths, year)
     score_and_load(spark, daily, run_time, paths, anomalies(spark, root), seed, [year])
     return warehouse.read_table(spark, paths.warehouse)

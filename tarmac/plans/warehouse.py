@@ -384,19 +384,16 @@ FROM departure_anomalies WHERE flight_year = {DEFAULT_YEAR} GROUP BY 1, 2
 
 
 def write_reports(docs: DataFrame, reports_dir: str) -> None:
-    """Store each document in its own ``flight_year=/origin_airport=`` folder.
+    """Store each document under its ``report_key``; only the years present are replaced."""
+    write_partitions(docs.select("report_key", "document", "flight_year"), reports_dir, ["flight_year"], dynamic=True)
 
-    Rows are hash-partitioned by year and airport so each folder gets one
-    file; only the years present are replaced.
-    """
-    write_partitions(
-        docs.select("flight_year", "origin_airport", "document"),
-        reports_dir,
-        ["flight_year", "origin_airport"],
-        one_file_per_partition=True,
-        dynamic=True,
-        fmt="text",
-    )
+
+def read_report(spark: SparkSession, reports_dir: str, report_key: str) -> DataFrame:
+    """The stored document with this key. The key names the year, so only
+    that year's reports are read."""
+    stored = spark.read.schema("report_key string, document string, flight_year int").parquet(reports_dir)
+    year = int(report_key.split("/")[1])
+    return stored.where((F.col("flight_year") == year) & (F.col("report_key") == report_key))
 
 
 def annual_reports_of(scored: DataFrame, year: int | list[int], reports_dir: str | None) -> DataFrame:

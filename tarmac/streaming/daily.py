@@ -5,7 +5,8 @@ valid departure delays in Spark's state store; no watermark is set, so a
 late row for an old day is never dropped and updates its day. Each
 micro-batch emits the days it changed (update mode) and ``foreachBatch``
 replaces those day rows in a stored table partitioned by year, rewriting
-only the touched years. Replaying a micro-batch writes the same values,
+only the touched years. An interrupted rewrite is completed by the next
+micro-batch. Replaying a micro-batch writes the same values,
 and the checkpoint resumes after the last processed input.
 
 State holds one entry per airport-day, bounded by the calendar and the
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.flights import date_month, date_year, is_valid_flight
-from tarmac.operators.partitions import path_exists, write_partitions
+from tarmac.operators.partitions import finish_replacement, path_exists, replace_partitions
 from tarmac.operators.upsert import replace_by_key
 from tarmac.session import checkpoint_root, run_folder
 from tarmac.sources.tables import FLIGHTS, read_table
@@ -48,12 +49,12 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
 def upsert_days(spark: SparkSession, changed: DataFrame, path: str) -> None:
     """Replace the stored rows of every changed day; other days stay."""
     checkpoint_root(spark)
+    finish_replacement(spark, path, ["flight_year"])
     changed = changed.select(*COLUMNS).checkpoint(eager=True)
     # A few years, as plain values: the scan then skips all other partitions.
     touched = [row[0] for row in changed.select("flight_year").distinct().collect()]
     current = _stored(spark, path).where(F.col("flight_year").isin(touched))
-    merged = replace_by_key(current, changed, KEY).checkpoint(eager=True)
-    write_partitions(merged, path, ["flight_year"], dynamic=True)
+    replace_partitions(replace_by_key(current, changed, KEY), path, ["flight_year"])
 
 
 def daily_aggregate(stream: DataFrame) -> DataFrame:

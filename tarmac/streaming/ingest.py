@@ -12,18 +12,21 @@ that loaded them (``ingest_batch``). A replayed micro-batch overwrites
 exactly its own ``ingest_batch`` folders, so a restart never loses or
 doubles rows, and a late file simply adds a folder under its year.
 Rejected lines go to a quarantine table with file and line number; every
-loaded file is logged; and a year that receives a file after an earlier
-micro-batch already loaded that year is marked for a rerun of its daily
-means. A raw file is assumed to sit whole in one landed line file.
+loaded file is logged; and a year with a file that arrived after the last
+yearly runs is marked for a rerun of its daily means, however files are
+grouped. A raw file is assumed to sit whole in one landed line file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.operators.partitions import path_exists, write_partitions
+from tarmac.plans.raw import DEFAULT_LAST_RUN
 from tarmac.schemas import STAGE_SCHEMA
 from tarmac.session import checkpoint_root, run_folder
 from tarmac.sources import raw_csv
@@ -48,8 +51,13 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def ingest_micro_batch(spark: SparkSession, lines: DataFrame, epoch: int, base: str) -> None:
-    """Parse one micro-batch of raw lines and append it to stage and quarantine."""
+def ingest_micro_batch(
+    spark: SparkSession, lines: DataFrame, epoch: int, base: str, last_run: dt.datetime = DEFAULT_LAST_RUN
+) -> None:
+    """Parse one micro-batch of raw lines and append it to stage and quarantine.
+
+    ``last_run`` is when the yearly jobs last ran; later files make them due again.
+    """
     checkpoint_root(spark)
     lines = lines.checkpoint(eager=True)
     tag = F.lit(epoch).cast("bigint").alias("ingest_batch")
@@ -64,9 +72,7 @@ def ingest_micro_batch(spark: SparkSession, lines: DataFrame, epoch: int, base:
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
     ).select("*", tag)
-    earlier = _read_or_empty(spark, f"{base}/file_log", LOG_SCHEMA).where(F.col("ingest_batch") < epoch)
-    seen_years = earlier.select("year").distinct()
-    late = files.join(seen_years, "year", "left_semi").select(
+    late = files.where(F.col("received_at") > F.lit(last_run)).select(
         "year", "file_name", "received_at", "ingest_batch"
     )
     write_partitions(files, f"{base}/file_log", ["ingest_batch"], dynamic=True)
@@ -74,7 +80,12 @@ def ingest_micro_batch(spark: SparkSession, lines: DataFrame, epoch: int, base:
 
 
 def run_ingest_stream(
-    spark: SparkSession, source: str, schema: T.StructType, base: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    base: str,
+    files_per_trigger: int | None = None,
+    last_run: dt.datetime = DEFAULT_LAST_RUN,
 ) -> None:
     """Process every line file available under ``source`` and stop."""
     reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES_FOR)
@@ -82,7 +93,7 @@ def run_ingest_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (
         reader.parquet(source)
-        .writeStream.foreachBatch(lambda df, epoch: ingest_micro_batch(spark, df, epoch, base))
+        .writeStream.foreachBatch(lambda df, epoch: ingest_micro_batch(spark, df, epoch, base, last_run))
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -91,7 +102,11 @@ def run_ingest_stream(
 
 
 def run_csv_ingest_stream(
-    spark: SparkSession, raw_root: str, base: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    raw_root: str,
+    base: str,
+    files_per_trigger: int | None = None,
+    last_run: dt.datetime = DEFAULT_LAST_RUN,
 ) -> None:
     """Ingest CSV files landing under ``raw_root/year=YYYY/`` and stop when caught up.
 
@@ -108,7 +123,7 @@ def run_csv_ingest_stream(
     query = (
         reader.text(raw_root.rstrip("/"))
         .select(*text_columns())
-        .writeStream.foreachBatch(lambda df, epoch: ingest_micro_batch(spark, number_lines(df), epoch, base))
+        .writeStream.foreachBatch(lambda df, epoch: ingest_micro_batch(spark, number_lines(df), epoch, base, last_run))
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -123,7 +138,7 @@ def stage_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def marked_years(spark: SparkSession, base: str) -> DataFrame:
-    """Years that received a file after they were first loaded."""
+    """Years due for a rerun, with the late files that made them so."""
     schema = "year int, file_name string, received_at timestamp, ingest_batch bigint"
     path = f"{base}/years_to_rerun"
     if not path_exists(spark, path):

@@ -6,12 +6,13 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tarmac.operators import warehouse
+from tarmac.operators import partitions, warehouse
 from tarmac.plans import jobs
-from tarmac.schemas import STANDARD_HEADER, WAREHOUSE_SCHEMA
+from tarmac.schemas import DAILY_SCHEMA, STANDARD_HEADER, WAREHOUSE_SCHEMA
 from tarmac.sources import raw_csv
 from tarmac.sources.raw_files import number_lines, text_columns
 
@@ -75,3 +76,30 @@ def test_an_interrupted_creation_is_done_again(spark, tmp_path):
     row = ("AAA", 1.5, 2012, 3, day, -0.1, "yes", dt.datetime(2020, 1, 1))
     warehouse.ensure_table(spark, path, spark.createDataFrame([row], WAREHOUSE_SCHEMA))
     assert [tuple(r) for r in warehouse.read_table(spark, path).collect()] == [row]
+
+
+def test_an_interrupted_upsert_is_completed_by_the_next_one(spark, tmp_path, monkeypatch):
+    path, stamp = str(tmp_path / "table"), dt.datetime(2020, 1, 1)
+    rows = [(code, 1.0, 2012, 3, dt.date(2012, 3, 4), 0.1, "no", stamp) for code in ("AAA", "BBB", "CCC")]
+    frame = lambda *chosen: spark.createDataFrame(list(chosen), WAREHOUSE_SCHEMA)
+    warehouse.ensure_table(spark, path, frame(*rows[:2]))
+
+    def stop_after_removal(*_):
+        partitions.clear_partition(warehouse.read_stored(spark, path), path, warehouse.PARTITION, 2012)
+        raise RuntimeError("stopped half-way")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(partitions, "write_partitions", stop_after_removal)
+        with pytest.raises(RuntimeError):
+            warehouse.load_batch(spark, path, frame(rows[2]))
+    assert warehouse.read_table(spark, path).count() == 0
+    warehouse.load_batch(spark, path, frame(rows[2]))
+    assert sorted(r.origin_airport for r in warehouse.read_table(spark, path).collect()) == ["AAA", "BBB", "CCC"]
+
+
+def test_a_rerun_removes_days_that_are_gone(spark, tmp_path):
+    paths = jobs.LakePaths.under(str(tmp_path))
+    days = [(2012, 3, dt.date(2012, 3, d), "AAA", 1.0) for d in (4, 5)] + [(2013, 1, dt.date(2013, 1, 1), "AAA", 1.0)]
+    jobs.write_daily(spark, spark.createDataFrame(days, DAILY_SCHEMA), paths, register=False)
+    jobs.write_daily(spark, spark.createDataFrame(days[:1], DAILY_SCHEMA), paths, register=False, years=[2012])
+    assert sorted(r.flight_date for r in jobs.read_daily_table(spark, paths.analytics).collect()) == [days[0][2], days[2][2]]

@@ -1,10 +1,13 @@
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarmac.plans import lake
+from tarmac.plans import lake, raw
+from tarmac.schemas import WAREHOUSE_SCHEMA
 from tarmac.sources.tables import CSV_LINES, FLIGHTS, UPDATES, read_table
 from tarmac.streaming import daily, ingest, updates
 from tarmac.operators import warehouse
@@ -143,20 +146,47 @@ def test_batch_fold_of_all_updates_equals_sequential_loads(spark, sf001, tmp_roo
     assert {r.reason for r in rejected.collect()} <= {"null_key", "repeated_key"}
 
 
-def test_ingest_marks_years_that_get_files_later(spark, sf001, tmp_root):
+def test_ingest_marks_years_with_late_files_however_grouped(spark, sf001, tmp_root):
     land = f"{tmp_root}/landing"
     os.makedirs(land)
     lines = read_table(spark, sf001, CSV_LINES)
+    late = {r.year for r in raw.years_to_rerun(spark, sf001).collect()}
+    ingest.ingest_raw_files_stream(spark, sf001, f"{tmp_root}/one")
+    assert late and {r.year for r in ingest.marked_years(spark, f"{tmp_root}/one").collect()} == late
     base = f"{tmp_root}/state"
     first = lines.where(F.col("file_name").endswith("_00.csv"))
     second = lines.where(~F.col("file_name").endswith("_00.csv"))
     _land(spark, first, land, "a", "file_name")
     ingest.run_ingest_stream(spark, land, lines.schema, base)
-    assert ingest.marked_years(spark, base).count() == 0
     _land(spark, second, land, "b", "file_name")
     ingest.run_ingest_stream(spark, land, lines.schema, base)
-    marked = {r.year for r in ingest.marked_years(spark, base).collect()}
-    both = {r.year for r in first.select("year").distinct().collect()} & {
-        r.year for r in second.select("year").distinct().collect()
-    }
-    assert marked == both
+    assert {r.year for r in ingest.marked_years(spark, base).collect()} == late
+
+
+def test_a_batch_split_over_micro_batches_is_judged_whole(spark, tmp_root):
+    """Rows made up for the test: batch 2 repeats a key, batch 4 holds a null
+    key, each in a part that arrives after the first part was loaded."""
+    stamp = dt.datetime(2020, 1, 1)
+
+    def row(batch, airport, day, mean):
+        return (batch, airport, mean, day and day.year, day and day.month, day, 0.1, "no", stamp)
+
+    a, b, c = dt.date(2012, 1, 1), dt.date(2012, 1, 2), dt.date(2014, 5, 5)
+    schema = T.StructType([T.StructField("batch_id", T.LongType()), *WAREHOUSE_SCHEMA.fields])
+    seed = [row(0, "AAA", a, 1.0), row(0, "AAA", a, 1.5), row(0, "BBB", b, 2.0)]
+    parts = [
+        [row(1, "AAA", a, 10.0), row(2, "BBB", b, 20.0), row(4, "CCC", c, 40.0)],
+        [row(2, "BBB", b, 21.0), row(3, "DDD", a, 30.0)],
+        [row(4, None, c, 41.0), row(1, "EEE", b, 11.0)],
+    ]
+    results = []
+    for name, groups in (("whole", [sum(parts, [])]), ("split", parts), ("turned", parts[::-1])):
+        target, state = f"{tmp_root}/{name}/wh", f"{tmp_root}/{name}/state"
+        warehouse.ensure_table(spark, target, spark.createDataFrame(seed, schema).drop("batch_id"))
+        for epoch, rows in enumerate(groups):
+            updates.apply_micro_batch(spark, spark.createDataFrame(rows, schema), epoch, target, state)
+        table = sorted((r.origin_airport, r.avg_dep_delay_time) for r in warehouse.read_table(spark, target).collect())
+        skipped = {r.batch_id: r.reason for r in updates.skipped_batches(spark, state).collect()}
+        results.append((table, skipped))
+    want = [("AAA", 10.0), ("BBB", 2.0), ("DDD", 30.0), ("EEE", 11.0)]
+    assert results == [(want, {2: "repeated_key", 4: "null_key"})] * 3

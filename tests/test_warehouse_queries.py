@@ -48,15 +48,15 @@ def test_annual_reports_counts_and_files(spark, sf001, tmp_root):
     out = warehouse.annual_reports(spark, sf001, reports_dir=tmp_root)
     got = spark_rows(out.drop("document"))
     assert_same_rows(got, duck_rows(warehouse.ANNUAL_REPORTS_SQL, sf001))
-    docs = out.select("document").collect()
+    docs = out.select("document", "report_key").collect()
     assert all(d[0].startswith("<svg") and d[0].endswith("</svg>") for d in docs)
     assert all("flight date" in d[0] and "avg departure delay time" in d[0] for d in docs)
-    import glob
-
-    folders = glob.glob(f"{tmp_root}/flight_year=*/origin_airport=*")
-    assert len(folders) == len(docs)
-    for folder in folders:
-        assert len([p for p in glob.glob(f"{folder}/part-*")]) == 1
+    for document, key in docs[:3]:
+        assert [r.document for r in warehouse.read_report(spark, tmp_root, key).collect()] == [document]
+    # Another year's reports join the stored ones; a rerun doubles none.
+    other = warehouse.annual_reports(spark, sf001, 2013, reports_dir=tmp_root).count()
+    warehouse.annual_reports(spark, sf001, 2013, reports_dir=tmp_root)
+    assert other and spark.read.parquet(tmp_root).count() == len(docs) + other
 
 
 def test_dashboard_view_matches_dataframe(spark, sf001):
