@@ -19,6 +19,7 @@ from tarmac.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_KEY, WAREHOUSE_SCHEMA
 from tarmac.session import checkpoint_root
 
 PARTITION = "key_year"
+STORED_SCHEMA = T.StructType([*WAREHOUSE_SCHEMA.fields, T.StructField(PARTITION, T.IntegerType())])
 
 
 def _with_partition(df: DataFrame) -> DataFrame:
@@ -27,8 +28,7 @@ def _with_partition(df: DataFrame) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows with their partition column."""
-    schema = T.StructType([*WAREHOUSE_SCHEMA.fields, T.StructField(PARTITION, T.IntegerType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
 
 
 def ensure_table(spark: SparkSession, path: str, seed: DataFrame | None = None) -> None:

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.flights import is_cancelled
 from tarmac.operators.joins import broadcast_if_bounded
+from tarmac.operators.partitions import path_exists, write_partitions
 from tarmac.operators.upsert import latest_per_key
+from tarmac.plans.jobs import (
+    DEFAULT_RUN_TIME,
+    LAST_YEAR,
+    STAGE_TABLE,
+    WAREHOUSE_TABLE,
+    LakePaths,
+    default_paths,
+    run_year,
+)
 from tarmac.plans.warehouse import DEFAULT_YEAR
-from tarmac.schemas import DASHBOARD_COLUMNS
+from tarmac.schemas import DASHBOARD_COLUMNS, STAGE_SCHEMA
 from tarmac.session import checkpoint_root
 from tarmac.sources import catalog
 from tarmac.sources.tables import anomalies, flights, table_path
 
+DASHBOARD_VIEW = "dw.dashboard_dataset"
 FLIGHT_COLUMNS = [
     "origin",
     "fl_date",
@@ -70,32 +83,45 @@ def dashboard_rows(scored: DataFrame, fl: DataFrame) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
-def publish_dashboard_view(spark: SparkSession, root: str) -> str:
-    """Register the lake and warehouse tables and publish the dashboard view.
+def publish_dashboard_view(spark: SparkSession) -> str:
+    """Publish the dashboard as a view over the stage and warehouse tables.
 
-    The stage flights are exposed under a second schema without copying;
-    the view joins the warehouse table to that schema. Returns the view's
-    qualified name.
+    The stage flights are exposed under a second schema without copying. Like
+    ``dashboard_rows``, the view joins inner and adds the days without flights,
+    so a busy airport-day can be split. Returns the view's qualified name.
     """
     base = checkpoint_root(spark)
-    catalog.ensure_database(spark, "stage", f"{base}/catalog/stage.db")
-    catalog.ensure_database(spark, "dw", f"{base}/catalog/dw.db")
-    catalog.register_table(spark, "stage.us_flights_airline_delay_cancellation", table_path(root, "flights"))
-    catalog.register_table(spark, "dw.airports_departure_anomalies", table_path(root, "departure_anomalies"))
-    catalog.expose_schema(
-        spark,
-        "stage_external",
-        {"us_flights_airline_delay_cancellation": "stage.us_flights_airline_delay_cancellation"},
-        f"{base}/catalog/stage_external.db",
-    )
+    database, flown = "stage_external", "us_flights_airline_delay_cancellation"
+    catalog.expose_schema(spark, database, {flown: STAGE_TABLE}, f"{base}/catalog/{database}.db")
+    without = ", ".join(f"{'NULL' if src.startswith('f.') else src} AS {name}" for name, src in DASHBOARD_COLUMNS)
+    same_day = f"{database}.{flown} f ON a.origin_airport = f.origin AND a.flight_date = f.fl_date"
     spark.sql(
-        f"""CREATE OR REPLACE VIEW dw.dashboard_dataset AS
-        SELECT {DASHBOARD_SELECT_SQL}
-        FROM dw.airports_departure_anomalies a
-        LEFT JOIN stage_external.us_flights_airline_delay_cancellation f
-          ON a.origin_airport = f.origin AND a.flight_date = f.fl_date"""
+        f"""CREATE OR REPLACE VIEW {DASHBOARD_VIEW} AS
+        SELECT {DASHBOARD_SELECT_SQL} FROM {WAREHOUSE_TABLE} a JOIN {same_day}
+        UNION ALL SELECT {without} FROM {WAREHOUSE_TABLE} a LEFT ANTI JOIN {same_day}"""
     )
-    return "dw.dashboard_dataset"
+    return DASHBOARD_VIEW
+
+
+def load_year_into_dashboard(
+    spark: SparkSession,
+    root: str,
+    year: int = LAST_YEAR,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    paths: LakePaths | None = None,
+) -> DataFrame:
+    """Take one year from raw lines to the dashboard and return all its rows.
+
+    The run replaces the year's stage rows and upserts its scored days; the
+    view reads those same tables. A lake without a stage table starts with the
+    other years of ``flights``.
+    """
+    paths = paths or default_paths(spark, "dashboard")
+    if not path_exists(spark, f"{paths.stage}/_SUCCESS"):
+        others = flights(spark, root).where(F.col("year") != year).select(*STAGE_SCHEMA.names)
+        write_partitions(others, paths.stage, ["year"], dynamic=False)
+    run_year(spark, root, year, run_time, paths)
+    return spark.table(publish_dashboard_view(spark))
 
 
 def dashboard_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +129,11 @@ def dashboard_dataset(spark: SparkSession, root: str) -> DataFrame:
 
     Also publishes the same rows as the catalog view ``dw.dashboard_dataset``.
     """
-    publish_dashboard_view(spark, root)
+    for name, table in ((STAGE_TABLE, "flights"), (WAREHOUSE_TABLE, "departure_anomalies")):
+        database = name.split(".")[0]
+        catalog.ensure_database(spark, database, f"{checkpoint_root(spark)}/catalog/{database}.db")
+        catalog.register_table(spark, name, table_path(root, table))
+    publish_dashboard_view(spark)
     return dashboard_rows(anomalies(spark, root), flights(spark, root))
 
 

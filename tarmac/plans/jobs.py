@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.flights import is_misfiled
 from tarmac.operators import warehouse
 from tarmac.operators.aggregates import daily_mean, year_daily_mean
 from tarmac.operators.partitions import (
@@ -42,6 +43,7 @@ FIRST_YEAR, LAST_YEAR = 2009, 2018
 
 STAGE_TABLE = "lake_stage.flights"
 ANALYTICS_TABLE = "lake_analytics.daily_delay"
+WAREHOUSE_TABLE = "dw.airports_departure_anomalies"
 
 
 @dataclass(frozen=True)
@@ -75,11 +77,12 @@ def default_paths(spark: SparkSession, label: str) -> LakePaths:
 def _register(
     spark: SparkSession, name: str, path: str, schema, partition_cols: list[str], written: DataFrame
 ) -> None:
-    """Declare the table over ``path`` and add the partitions ``written`` holds."""
+    """Declare the table over ``path``, or add the partitions ``written`` holds."""
     db = name.split(".")[0]
     catalog.ensure_database(spark, db, f"{checkpoint_root(spark)}/catalog/{db}.db")
-    catalog.ensure_table(spark, name, path, schema, partition_cols)
-    catalog.add_partitions(spark, name, written, partition_cols)
+    if not catalog.ensure_table(spark, name, path, schema, partition_cols):
+        catalog.add_partitions(spark, name, written, partition_cols)
+        spark.catalog.refreshTable(name)
 
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
@@ -314,6 +317,29 @@ def refresh_late_years(
     return read_daily_table(spark, paths.analytics).join(refreshed, "flight_year", "left_semi")
 
 
+def repair_stage_table(spark: SparkSession, root: str, paths: LakePaths | None = None) -> DataFrame:
+    """Move misfiled flights to their date's year and keep repeated rows once.
+
+    The repaired table goes to a new folder, so the flights stay readable and
+    an interrupted repair loses none. ``state``/repairs records, per year, the
+    rows that moved in and the copies that were dropped.
+    """
+    paths = paths or default_paths(spark, "repair")
+    stored = flights(spark, root)
+    moved = stored.withColumn("moved", is_misfiled()).withColumn(
+        "year", F.coalesce(F.year("fl_date"), F.col("year")).cast("int")
+    )
+    target = new_version_path(paths.stage)
+    write_partitions(moved.select(stored.columns).distinct(), target, ["year"], dynamic=False)
+    repaired = spark.read.schema(stored.schema).parquet(target).select(stored.columns)
+
+    before = moved.groupBy("year").agg(F.count_if("moved").alias("moved_in"), F.count(F.lit(1)).alias("rows"))
+    after = repaired.groupBy("year").agg(F.count(F.lit(1)).alias("kept"))
+    record = before.join(after, "year").select("year", "moved_in", (F.col("rows") - F.col("kept")).alias("dropped"))
+    record.write.mode("overwrite").parquet(f"{paths.state}/repairs")
+    return repaired
+
+
 # --- scoring, load and reports -------------------------------------------------------------
 
 
@@ -346,6 +372,8 @@ def score_and_load(
     log.info("first scored rows: %s", scored.orderBy(*WAREHOUSE_COLUMNS[:1], "flight_date").take(10))
     warehouse.ensure_table(spark, paths.warehouse, seed=current)
     warehouse.load_batch(spark, paths.warehouse, scored)
+    years = scored.select(F.year("flight_date").alias(warehouse.PARTITION))
+    _register(spark, WAREHOUSE_TABLE, paths.warehouse, warehouse.STORED_SCHEMA, [warehouse.PARTITION], years)
     if report_years:
         annual_reports_of(scored, report_years, paths.reports)
     return scored
@@ -419,6 +447,10 @@ def backfill_years(
 
 # --- the same results stated in SQL ----------------------------------------------------------
 
+REPAIR_STAGE_TABLE_SQL = """
+SELECT DISTINCT * REPLACE (CAST(coalesce(year(fl_date), year) AS INTEGER) AS year) FROM flights
+"""
+
 STAGE_TO_ANALYTICS_SQL = f"""
 SELECT CAST(year(fl_date) AS INTEGER) AS flight_year, CAST(month(fl_date) AS INTEGER) AS flight_month,
        fl_date AS flight_date, origin AS origin_airport, avg(dep_delay) AS avg_dep_delay_time

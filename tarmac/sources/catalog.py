@@ -48,14 +48,20 @@ def ensure_table(
     schema: T.StructType,
     partition_cols: list[str] | None = None,
     source: str = "parquet",
-) -> None:
-    """Declare an external table over ``path`` unless it already points there."""
+) -> bool:
+    """Declare an external table over ``path`` unless it already points there.
+
+    A new table lists every partition its folder holds. Returns whether it is new.
+    """
     if _same_path(_location(spark, name), path):
-        return
+        return False
     spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE {_q(name)} ({cols}) USING {source}{parts} LOCATION '{path}'")
+    if partition_cols:
+        spark.catalog.recoverPartitions(name)
+    return True
 
 
 def _literal(v) -> str:
