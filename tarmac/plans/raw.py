@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.session import checkpoint_root
-from tarmac.sources import raw_csv
+from tarmac.operators.partitions import write_partitions
+from tarmac.session import checkpoint_root, run_folder
+from tarmac.sources import catalog, raw_csv
 from tarmac.sources.raw_files import list_raw_files, read_raw_lines
 from tarmac.sources.tables import csv_lines
 
@@ -68,7 +69,7 @@ def raw_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-RAW_VIEW = "raw_us_flights_airline_delay_cancellation"
+RAW_TABLE = "raw.us_flights_airline_delay_cancellation"
 
 
 def _typed_by_inference(value: F.Column, inferred: str) -> F.Column:
@@ -82,13 +83,11 @@ def _typed_by_inference(value: F.Column, inferred: str) -> F.Column:
     return text
 
 
-def register_raw_table(spark: SparkSession, lines: DataFrame, inferred: DataFrame, name: str = RAW_VIEW) -> None:
-    """Expose the raw lines as a typed table with the inferred column types.
+def register_raw_table(spark: SparkSession, lines: DataFrame, inferred: DataFrame, name: str = RAW_TABLE) -> None:
+    """Store the raw lines as a typed catalog table partitioned by folder year.
 
-    The inferred schema is one row per column (a few dozen rows) and is
-    collected to declare the view; the rows themselves stay lazy:
-    each field binds by its file's header name, and ``year`` comes from the
-    folder.
+    Each field binds by its file's header name and takes the inferred type.
+    The inferred schema is one row per column (a few dozen rows).
     """
     types = [(r.column_name, r.inferred_type) for r in inferred.orderBy("column_name").collect()]
     parsed = raw_csv.with_headers(lines).where(~F.col("is_empty") & F.col("field_count_ok"))
@@ -98,7 +97,11 @@ def register_raw_table(spark: SparkSession, lines: DataFrame, inferred: DataFram
         ).alias(c)
         for c, t in types
     ]
-    parsed.select(*cols, "year").createOrReplaceTempView(name)
+    rows, folder = parsed.select(*cols, F.col("year").cast("int").alias("year")), run_folder(spark, "raw-table")
+    write_partitions(rows, folder, ["year"], dynamic=False)
+    database = name.split(".")[0]
+    catalog.ensure_database(spark, database, f"{checkpoint_root(spark)}/catalog/{database}.db")
+    catalog.ensure_table(spark, name, folder, rows.schema, ["year"])
 
 
 def infer_raw_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -110,14 +113,19 @@ def infer_raw_schema(spark: SparkSession, root: str) -> DataFrame:
     these types (see ``register_raw_table``).
     """
     checkpoint_root(spark)
-    parsed = raw_csv.with_headers(csv_lines(spark, root)).where(~F.col("is_empty") & F.col("field_count_ok"))
+    lines = csv_lines(spark, root)
+    parsed = raw_csv.with_headers(lines).where(~F.col("is_empty") & F.col("field_count_ok"))
+    # Every header name counts, also one that no loadable line has a field for.
+    named = lines.where(F.col("line_number") == 1).select(
+        F.explode(raw_csv.header_names(F.col("line"))).alias("column_name"), F.lit("").alias("value")
+    )
     pairs = parsed.select(F.posexplode("fields").alias("pos", "value"), "header").select(
         F.get("header", F.col("pos").cast("int")).alias("column_name"), "value"
     )
     v = F.col("value")
     filled = v != F.lit("")
     is_date = v.rlike(raw_csv.DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-    per_col = pairs.groupBy("column_name").agg(
+    per_col = pairs.unionByName(named).groupBy("column_name").agg(
         F.sum(F.when(filled, 1).otherwise(0)).cast("bigint").alias("non_empty"),
         F.min(F.when(filled, v.rlike(raw_csv.INTEGER_TEXT))).alias("all_int"),
         F.min(F.when(filled, v.rlike(raw_csv.DECIMAL_TEXT))).alias("all_dec"),
@@ -131,7 +139,7 @@ def infer_raw_schema(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.lit("string"))
     )
     result = per_col.select("column_name", inferred.alias("inferred_type"), "non_empty").checkpoint(eager=True)
-    register_raw_table(spark, csv_lines(spark, root), result)
+    register_raw_table(spark, lines, result)
     return result
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import reports, warehouse
 from tarmac.operators.aggregates import daily_mean
-from tarmac.operators.partitions import new_version_path, write_partitions
+from tarmac.operators.partitions import path_exists, write_partitions
 from tarmac.operators.upsert import KeyCheckError, batch_key_report, latest_per_key
 from tarmac.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_KEY
 from tarmac.session import run_folder
@@ -188,19 +188,15 @@ SELECT {ANOMALY_COLUMNS_SQL} FROM (
 def warehouse_latest_per_key(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Repair the warehouse to one row per airport-day, keeping the latest row.
 
-    The repaired rows are written as a new version of the table, then read
-    back, so the old version stays readable until the new one is complete.
+    The table at ``warehouse_dir`` is rewritten in place. Without one, a table
+    is created from the repaired scored days.
     """
-    base = warehouse_dir or run_folder(spark, "warehouse")
-    target = new_version_path(base)
-    repaired = latest_per_key(anomalies(spark, root))
-    write_partitions(
-        repaired.withColumn(warehouse.PARTITION, F.year("flight_date").cast("int")),
-        target,
-        [warehouse.PARTITION],
-        dynamic=False,
-    )
-    return warehouse.read_table(spark, target)
+    path = warehouse_dir or run_folder(spark, "warehouse")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        warehouse.rewrite_touched(spark, path, latest_per_key(warehouse.read_table(spark, path)))
+    else:
+        warehouse.ensure_table(spark, path, seed=latest_per_key(anomalies(spark, root)))
+    return warehouse.read_table(spark, path)
 
 
 PREVIEW_SCORED_DAYS_SQL = f"""

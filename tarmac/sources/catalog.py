@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tarmac.operators.partitions import path_exists
+
 
 def _q(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -59,7 +61,7 @@ def ensure_table(
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE {_q(name)} ({cols}) USING {source}{parts} LOCATION '{path}'")
-    if partition_cols:
+    if partition_cols and path_exists(spark, path):
         spark.catalog.recoverPartitions(name)
     return True
 

@@ -1,9 +1,10 @@
 import datetime as dt
 import glob
-import math
+from functools import reduce
 import os
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import warehouse
@@ -61,6 +62,11 @@ def test_resume_after_partial_write_equals_clean_run(spark, sf001, tmp_root):
     assert again.count() == resumed.count()
 
 
+def _upserted(table, scored):
+    kept = table.join(scored, ["flight_date", "origin_airport"], "left_anti")
+    return kept.select(*WAREHOUSE_COLUMNS).union(scored.select(*WAREHOUSE_COLUMNS))
+
+
 def test_detect_anomalies_upserts_and_reports(spark, sf001, tmp_root):
     paths = jobs.LakePaths.under(tmp_root)
     year = 2013
@@ -71,19 +77,14 @@ def test_detect_anomalies_upserts_and_reports(spark, sf001, tmp_root):
     rows = scored.collect()
     assert all(r.date_time_dag_run.replace(tzinfo=dt.timezone.utc) == RUN for r in rows)
     table = warehouse.read_table(spark, paths.warehouse)
-    keys = {(r.flight_date, r.origin_airport) for r in rows}
-    old = duck_rows("SELECT * FROM departure_anomalies", sf001)
-    want = [r for r in old if (r[4], r[0]) not in keys] + [
-        tuple(v if not (isinstance(v, float) and math.isnan(v)) else "NaN" for v in r) for r in rows
-    ]
-    got = spark_rows(table)
-    assert len(got) == len(want)
+    want = spark_rows(_upserted(jobs.anomalies(spark, sf001), scored))
+    assert_same_rows(spark_rows(table), want)
     airports = {r.origin_airport for r in rows}
-    folders = glob.glob(f"{paths.reports}/flight_year={year}/origin_airport=*")
-    assert len(folders) == len(airports)
+    stored = [r.report_key for r in spark.read.parquet(paths.reports).where(F.col("flight_year") == year).collect()]
+    assert sorted(k.split("/")[2] for k in stored) == sorted(airports)
     again = jobs.detect_anomalies(spark, sf001, year, RUN, paths)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
-    assert warehouse.read_table(spark, paths.warehouse).count() == len(want)
+    assert_same_rows(spark_rows(warehouse.read_table(spark, paths.warehouse)), want)
 
 
 def test_backfill_equals_yearly_runs(spark, sf001, tmp_root):
@@ -102,14 +103,8 @@ def test_run_year_from_raw_lines(spark, sf001, tmp_root):
     staged = spark.read.parquet(paths.stage)
     scored = table.where(F.col("date_time_dag_run") == F.lit(RUN))
     daily = year_daily_mean(staged, 2016)
-    assert scored.count() == daily.count()
-    others = table.where(F.col("date_time_dag_run") != F.lit(RUN)).count()
-    untouched = (
-        spark.read.parquet(os.path.join(sf001, "departure_anomalies.parquet"))
-        .join(daily.select("flight_date", "origin_airport"), ["flight_date", "origin_airport"], "left_anti")
-        .count()
-    )
-    assert others == untouched
+    assert_same_rows(spark_rows(scored.select(*daily.columns)), spark_rows(daily))
+    assert_same_rows(spark_rows(table), spark_rows(_upserted(jobs.anomalies(spark, sf001), scored)))
 
 
 def test_refresh_late_years_rebuilds_only_late_years(spark, sf001, tmp_root):
@@ -121,12 +116,12 @@ def test_refresh_late_years_rebuilds_only_late_years(spark, sf001, tmp_root):
     assert {r[0] for r in out.select("flight_year").distinct().collect()} == late
     years = {int(p.split("=")[1]) for p in glob.glob(f"{paths.stage}/year=*")}
     assert years == late
-    expected_rows = 0
+    expected = []
     for y in late:
         check = jobs.LakePaths.under(f"{tmp_root}/check{y}")
         staged = jobs.raw_to_stage(spark, sf001, y, check)
-        expected_rows += year_daily_mean(staged.withColumn("year", F.lit(y)), y).count()
-    assert out.count() == expected_rows
+        expected.append(year_daily_mean(staged.withColumn("year", F.lit(y)), y).select(*out.columns))
+    assert_same_rows(spark_rows(out), spark_rows(reduce(DataFrame.union, expected)))
     none = jobs.refresh_late_years(spark, sf001, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc),
                                    jobs.LakePaths.under(f"{tmp_root}/none"))
     assert none.count() == 0

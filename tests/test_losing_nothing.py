@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tarmac.operators import partitions, warehouse
-from tarmac.plans import jobs
+from tarmac.plans import jobs, raw
+from tarmac.plans.warehouse import warehouse_latest_per_key
 from tarmac.schemas import DAILY_SCHEMA, STANDARD_HEADER, WAREHOUSE_SCHEMA
 from tarmac.sources import raw_csv
 from tarmac.sources.raw_files import number_lines, text_columns
@@ -103,3 +104,21 @@ def test_a_rerun_removes_days_that_are_gone(spark, tmp_path):
     jobs.write_daily(spark, spark.createDataFrame(days, DAILY_SCHEMA), paths, register=False)
     jobs.write_daily(spark, spark.createDataFrame(days[:1], DAILY_SCHEMA), paths, register=False, years=[2012])
     assert sorted(r.flight_date for r in jobs.read_daily_table(spark, paths.analytics).collect()) == [days[0][2], days[2][2]]
+
+
+def test_a_repair_keeps_the_latest_row_in_the_same_table(spark, tmp_path):
+    path, day = str(tmp_path / "table"), dt.date(2012, 3, 4)
+    row = lambda mean, run: ("AAA", mean, 2012, 3, day, 0.1, "no", dt.datetime(2020, 1, run))
+    warehouse.ensure_table(spark, path, spark.createDataFrame([row(1.0, 1), row(2.0, 2), row(2.0, 2)], WAREHOUSE_SCHEMA))
+    for _ in range(2):
+        warehouse_latest_per_key(spark, "unused", path)
+        assert [tuple(r) for r in warehouse.read_table(spark, path).collect()] == [row(2.0, 2)]
+
+
+def test_the_raw_table_lists_every_header_name_and_prunes_by_year(spark, tmp_path):
+    stamp = dt.datetime(2013, 1, 1)
+    rows = [("f", 1, "A,B", 2012, stamp), ("f", 2, "1,x", 2012, stamp), ("g", 1, "A,C", 2013, stamp), ("g", 2, "5", 2013, stamp)]
+    spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "flight_csv_lines.parquet"))
+    found = {r.column_name: (r.inferred_type, r.non_empty) for r in raw.infer_raw_schema(spark, str(tmp_path)).collect()}
+    assert found == {"a": ("bigint", 1), "b": ("string", 1), "c": ("string", 0)}
+    assert [tuple(r) for r in spark.table(raw.RAW_TABLE).where("year = 2012").collect()] == [(1, "x", None, 2012)]

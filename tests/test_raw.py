@@ -136,7 +136,7 @@ def test_inferred_types(spark, sf001, expected):
     assert got["crs_dep_time"][0] == "double"  # some files write 900.0
     assert got["dep_delay"][0] == "double"
     assert "unnamed: 27" in got and len(got) == 28
-    view = spark.table(raw.RAW_VIEW)
+    view = spark.table(raw.RAW_TABLE)
     types = dict((f.name, f.dataType.simpleString()) for f in view.schema.fields)
     assert types["dep_delay"] == "double" and types["fl_date"] == "string" and types["year"] == "int"
     assert view.count() == len(expected[0])
