@@ -8,7 +8,8 @@ places encodes alone, so each distinct chunk is encoded once and remembered.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 SLICE_CHARS = 1 << 16
 REMEMBERED = 400_000
@@ -36,14 +37,19 @@ class Remembered(dict):
         if code is None:
             code = self.encode(key)
         if len(key) <= LONGEST_REMEMBERED:
-            self.keep(key, code)
+            self.keep([(key, code)])
         return code
 
-    def keep(self, key: str, code: bytes) -> None:
+    def keep(self, codes: Iterable[tuple[str, bytes]]) -> None:
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
-        self[key] = code
+        self.update(codes)
+
+    def unknown(self, keys: Iterable[str]) -> set[str]:
+        """The distinct keys without a remembered code."""
+        unseen = set(filterfalse(self.__contains__, keys))
+        return set(filterfalse(self.older.__contains__, unseen))
 
 
 def _slices(text: str) -> Iterator[str]:

@@ -33,6 +33,8 @@ BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 18
 PLANES = 4
 SPACE = "\u0120"  # stands for a space in the vocabulary
+MARKS = ".,;:!?*)"
+LATIN_END = "\u0250"
 SEGMENTS = pa.schema(
     [
         ("part", pa.int32()),
@@ -80,6 +82,7 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks = Remembered(lambda chunk: self.encode_whole(" " + chunk))
+        self.marks = Remembered(self.encode_whole)
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
@@ -91,15 +94,26 @@ class LibraryEncoder:
     def learn(self, chunks: list[str]) -> None:
         """Encode all new chunks of a text in one call.
 
-        A token that opens with a space starts each of them.
+        A token that opens with a space starts each of them. Marks behind a
+        letter are a piece of their own, so a word is encoded once for all the
+        marks that follow it.
         """
-        known, older = self.chunks, self.chunks.older
-        new = [c for c in set(chunks) if c not in known and c not in older and " " not in c and len(c) <= LONGEST_REMEMBERED]
+        new = self.chunks.unknown(chunks)
+        marked = []
+        for chunk in [c for c in new if c[-1:] in MARKS]:
+            word = chunk.rstrip(MARKS)
+            if word and word[-1] < LATIN_END and word[-1].isalpha():
+                marked.append((chunk, word, chunk[len(word) :]))
+        new.difference_update([chunk for chunk, _, _ in marked])
+        new |= self.chunks.unknown([word for _, word, _ in marked])
+        new = [c for c in new if c and " " not in c and len(c) <= LONGEST_REMEMBERED]
         if len(new) > 1:
             codes = self.encode_whole(" " + " ".join(new))
             starts = 4 * np.flatnonzero(self.opens[np.frombuffer(codes, dtype="<u4")])
-            for chunk, start, end in zip(new, starts.tolist(), [*starts[1:].tolist(), len(codes)], strict=True):
-                known.keep(chunk, codes[start:end])
+            ends = [*starts[1:].tolist(), len(codes)]
+            self.chunks.keep(zip(new, [codes[a:b] for a, b in zip(starts.tolist(), ends)], strict=True))
+        short = [m for m in marked if len(m[0]) <= LONGEST_REMEMBERED]
+        self.chunks.keep([(chunk, self.chunks[word] + self.marks[marks]) for chunk, word, marks in short])
 
     def encode(self, text: str | None) -> bytes:
         if not text:
