@@ -29,6 +29,10 @@ def _time(text: str) -> dt.datetime:
     return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
 
 
+def _year_of(text: str) -> int:
+    return dt.date.fromisoformat(text).year
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tarmac", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
@@ -39,7 +43,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--root", required=True, help="folder with the input tables")
         s.add_argument("--lake", required=True, help="folder for the run's zones")
         if year:
-            s.add_argument("--year", type=int, required=True)
+            chosen = s.add_mutually_exclusive_group(required=True)
+            chosen.add_argument("--year", type=int)
+            chosen.add_argument("--run-date", dest="year", type=_year_of, help="ISO date of the run; selects its year")
         if run_time:
             s.add_argument("--run-time", type=_time, default=None, help="ISO time stamped on scored rows (default now)")
         return s

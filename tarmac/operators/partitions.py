@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,6 +106,24 @@ def read_partition(
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def new_version_path(base: str) -> str:
-    """A fresh folder name next to ``base`` for a rewritten copy of a table."""
-    return f"{base.rstrip('/')}-v{uuid.uuid4().hex[:10]}"
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    fs, pattern = _fs_and_path(spark, f"{base.rstrip('/')}-v*")
+    numbers = [status.getPath().getName().rsplit("-v", 1)[1] for status in fs.globStatus(pattern) or []]
+    return [int(n) for n in numbers if n.isdigit()]
+
+
+def new_version_path(spark: SparkSession, base: str) -> str:
+    """The next free folder beside ``base`` for a rewritten copy of a table."""
+    return f"{base.rstrip('/')}-v{max(_versions(spark, base), default=0) + 1}"
+
+
+def current_version(spark: SparkSession, base: str) -> str:
+    """The newest finished rewrite of the table at ``base``, else ``base``.
+
+    Spark marks a folder as finished in the last step of a write, so a rewrite
+    counts either whole or not at all.
+    """
+    for number in sorted(_versions(spark, base), reverse=True):
+        if path_exists(spark, f"{base.rstrip('/')}-v{number}/_SUCCESS"):
+            return f"{base.rstrip('/')}-v{number}"
+    return base

@@ -146,16 +146,11 @@ def anomaly_days_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_rows(scored, flights(spark, root))
 
 
-def busiest_airport(scored: DataFrame, year: int) -> DataFrame:
-    """One-row frame: the airport with most warehouse rows in ``year`` (ties by code)."""
-    return (
-        scored.where(F.col("flight_year") == F.lit(year))
-        .groupBy("origin_airport")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("origin_airport").asc())
-        .limit(1)
-        .select("origin_airport")
-    )
+def busiest_airport(scored: DataFrame) -> str | None:
+    """The airport with most scored rows (ties by code)."""
+    counts = scored.groupBy("origin_airport").count()
+    first = counts.orderBy(F.col("count").desc(), "origin_airport").first()
+    return first and first["origin_airport"]
 
 
 AIRPORT_DASHBOARD_SLICE_SQL = (
@@ -172,16 +167,17 @@ def airport_dashboard_slice(
 ) -> DataFrame:
     """One airport's dashboard rows for one year.
 
-    The airport filter is applied to the scored side before the join, and
-    the optimizer infers the matching filter on the flights scan. Without
-    ``airport``, the airport with the most scored days that year is used.
+    The airport and its first and last scored day are looked up first, so the
+    flights scan reads only that airport and time. Without ``airport``, the
+    airport with the most scored days that year is used.
     """
     scored = anomalies(spark, root).where(F.col("flight_year") == F.lit(year))
-    if airport is None:
-        scored = scored.join(busiest_airport(anomalies(spark, root), year), "origin_airport", "left_semi")
-    else:
-        scored = scored.where(F.col("origin_airport") == F.lit(airport))
-    return dashboard_rows(scored, flights(spark, root))
+    scored = scored.where(F.col("origin_airport") == F.lit(busiest_airport(scored) if airport is None else airport))
+    first, last = scored.agg(F.min("flight_date"), F.max("flight_date")).first()
+    flown = flights(spark, root)
+    if first:
+        flown = flown.where(F.col("fl_date").between(F.lit(first), F.lit(last)))
+    return dashboard_rows(scored, flown)
 
 
 ANOMALY_FLIGHT_COUNTS_SQL = """

@@ -21,6 +21,7 @@ from tarmac.operators import warehouse
 from tarmac.operators.aggregates import daily_mean, year_daily_mean
 from tarmac.operators.partitions import (
     clear_partition,
+    current_version,
     new_version_path,
     path_exists,
     read_partition,
@@ -87,6 +88,7 @@ def _register(
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     """The daily-delay table at ``path`` in table column order (no rows if absent)."""
+    path = current_version(spark, path)
     if not path_exists(spark, path):
         return spark.createDataFrame([], DAILY_SCHEMA)
     return spark.read.schema(DAILY_SCHEMA).parquet(path).select(*DAILY_SCHEMA.names)
@@ -169,19 +171,31 @@ def write_daily(
     """
     checkpoint_root(spark)
     daily = daily.select(*DAILY_SCHEMA.names).checkpoint(eager=True)
+    table = current_version(spark, paths.analytics)
     if years is None:
-        write_partitions(daily, paths.analytics, DAILY_PARTITIONS, one_file_per_partition=True, dynamic=True)
+        write_partitions(daily, table, DAILY_PARTITIONS, one_file_per_partition=True, dynamic=True)
     for year in years or []:
         rows = daily.where(F.col("flight_year") == year).drop("flight_year")
-        folder = f"{paths.analytics}/flight_year={year}"
+        folder = f"{table}/flight_year={year}"
         write_partitions(rows, folder, DAILY_PARTITIONS[1:], one_file_per_partition=True, dynamic=False)
     if register:
-        _register(spark, ANALYTICS_TABLE, paths.analytics, DAILY_SCHEMA, DAILY_PARTITIONS, daily)
+        _publish_daily(spark, ANALYTICS_TABLE, table, daily)
+
+
+def _publish_daily(spark: SparkSession, name: str, path: str, written: DataFrame) -> None:
+    """Register the partitions ``written`` holds and let ``name`` read ``path``.
+
+    Each version of the table has its own catalog entry. ``name`` is a view of
+    the current one, so a single statement switches all readers.
+    """
+    version = f"{name}_{path.rstrip('/').rsplit('/', 1)[-1].replace('-', '_')}"
+    _register(spark, version, path, DAILY_SCHEMA, DAILY_PARTITIONS, written)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
 
 
 def read_daily_year(spark: SparkSession, paths: LakePaths, year: int) -> DataFrame:
     """One year of the daily-delay table, read by its folder."""
-    return read_partition(spark, paths.analytics, {"flight_year": year}, DAILY_SCHEMA)
+    return read_partition(spark, current_version(spark, paths.analytics), {"flight_year": year}, DAILY_SCHEMA)
 
 
 def stage_to_analytics(
@@ -220,14 +234,14 @@ def discover_partitions(spark: SparkSession, root: str) -> DataFrame:
 def compact_table(spark: SparkSession, path: str, name: str = ANALYTICS_TABLE) -> str:
     """Rewrite a date-partitioned table with one file per partition.
 
-    The compacted copy goes to a new folder and the catalog table is then
-    pointed at it, so readers see either the old or the new version whole,
-    never a partition half rewritten. Returns the new folder.
+    The compacted copy goes to a new folder, which later jobs then read and
+    write. Readers see either the old or the new version whole, never a
+    partition half rewritten. Returns the new folder.
     """
-    target = new_version_path(path)
+    target = new_version_path(spark, path)
     rows = read_daily_table(spark, path)
     write_partitions(rows, target, DAILY_PARTITIONS, one_file_per_partition=True, dynamic=False)
-    _register(spark, name, target, DAILY_SCHEMA, DAILY_PARTITIONS, read_daily_table(spark, target))
+    _publish_daily(spark, name, target, read_daily_table(spark, target))
     return target
 
 
@@ -329,7 +343,7 @@ def repair_stage_table(spark: SparkSession, root: str, paths: LakePaths | None =
     moved = stored.withColumn("moved", is_misfiled()).withColumn(
         "year", F.coalesce(F.year("fl_date"), F.col("year")).cast("int")
     )
-    target = new_version_path(paths.stage)
+    target = new_version_path(spark, paths.stage)
     write_partitions(moved.select(stored.columns).distinct(), target, ["year"], dynamic=False)
     repaired = spark.read.schema(stored.schema).parquet(target).select(stored.columns)
 

@@ -14,5 +14,5 @@ def test_run_year_from_the_command_line(spark, sf0001, tmp_root, capsys):
 
 def test_stage_to_analytics_from_the_command_line(spark, sf0001, tmp_root, capsys):
     lake = os.path.join(tmp_root, "lake")
-    assert main(["stage-to-analytics", "--root", sf0001, "--lake", lake, "--year", "2015"]) == 0
+    assert main(["stage-to-analytics", "--root", sf0001, "--lake", lake, "--run-date", "2015-01-01"]) == 0
     assert os.path.isdir(os.path.join(lake, "analytics", "flight_year=2015"))

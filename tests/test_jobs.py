@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import warehouse
 from tarmac.operators.aggregates import year_daily_mean
 from tarmac.plans import jobs
-from tarmac.schemas import WAREHOUSE_COLUMNS
+from tarmac.schemas import DAILY_SCHEMA, WAREHOUSE_COLUMNS
 from tests.compare import assert_same, assert_same_rows, duck_rows, spark_rows
 
 RUN = dt.datetime(2021, 6, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -143,3 +143,17 @@ def test_compaction_merges_many_files_per_day(spark, sf001, tmp_root):
     after = glob.glob(f"{target}/flight_year=*/flight_month=*/flight_date=*")
     assert len(after) == len(before) and all(len(_data_files(d)) == 1 for d in after)
     assert_same_rows(spark_rows(jobs.read_daily_table(spark, target)), spark_rows(rows))
+
+
+def test_jobs_after_a_compaction_keep_the_compacted_table(spark, sf001, tmp_root):
+    paths = jobs.LakePaths.under(tmp_root)
+    first = spark_rows(jobs.stage_to_analytics(spark, sf001, 2013, paths))
+    target = jobs.compact_table(spark, paths.analytics)
+    # An interrupted compaction leaves a folder that is not marked as finished.
+    os.makedirs(f"{paths.analytics}-v2/flight_year=2013")
+    second = spark_rows(jobs.stage_to_analytics(spark, sf001, 2014, paths))
+    assert os.path.isdir(f"{target}/flight_year=2014")
+    assert not os.path.exists(f"{paths.analytics}/flight_year=2014")
+    expected = first + second
+    assert_same_rows(spark_rows(jobs.read_daily_table(spark, paths.analytics)), expected)
+    assert_same_rows(spark_rows(spark.table(jobs.ANALYTICS_TABLE).select(*DAILY_SCHEMA.names)), expected)

@@ -49,6 +49,15 @@ def test_slice_filter_reaches_the_flights_scan(spark, sf001):
     assert "EqualTo(origin,ABC)" in text
 
 
+def test_default_slice_reads_one_airport_and_its_scored_days(spark, sf001):
+    text = _formatted(dashboard.airport_dashboard_slice(spark, sf001))
+    scans = [line for line in text.splitlines() if "PushedFilters" in line and "origin," in line]
+    assert len(scans) == 2
+    for scan in scans:
+        assert "EqualTo(origin," in scan
+        assert "GreaterThanOrEqual(fl_date,2012-" in scan and "LessThanOrEqual(fl_date,2012-" in scan
+
+
 def test_forest_stage_keeps_many_tasks(spark, sf001):
     df = scoring.score_airport_years(spark, sf001)
     plan = _plan(df)
