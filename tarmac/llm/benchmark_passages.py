@@ -3,9 +3,10 @@
 Words are runs of characters other than ASCII white space, A-Z lower-cased;
 passages are compared by their ``SHINGLE_WORDS``-word shingles. The steps:
 
-1. A document and an item that share a shingle fix where a window of the item's
-   size would lie. Windows that share too few of the item's shingles to reach the
-   threshold are left out; everything else goes on. Equal windows are kept once.
+1. Windows of an item's size are laid over a document at every word, also over its
+   ends. Those whose shared shingles, in whatever order, hold too few of the item's
+   characters to reach the threshold are left out; everything else goes on. Equal
+   windows are kept once.
 2. Windows and items get 64-bit SimHash fingerprints of their words.
 3. Fingerprints are cut into ``RADIUS + 1`` blocks. Two within ``RADIUS`` bits of
    each other agree in at least one block, so an equi-join on blocks finds all.
@@ -18,7 +19,7 @@ texts match nothing. Repeated items are reported under each id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .line_dedup import ascii_lower
@@ -75,19 +76,35 @@ def windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     sizes = [r[0] for r in items.select(F.least("n_words", F.lit(SHINGLE_WORDS))).distinct().collect()]
     texts = documents.select("doc_id", text_words(F.col("text")).alias("words"))
     found = spark.createDataFrame([], "doc_id long, start int, n_words int")
+    item = ["item_id", "n_words", "characters"]
     for size in sorted(sizes):  # one to five
         of_size = items.where(F.least("n_words", F.lit(SHINGLE_WORDS)) == size)
-        known = of_size.select("item_id", "n_words", F.posexplode(_positions(F.col("words"), size)).alias("item_at", "hash"))
+        known = of_size.select(*item, F.explode(shingles(F.col("words"))).alias("shingle"))
+        hash_ = F.get(_positions(F.split("shingle", " "), size), F.lit(0))
+        known = known.select(*item, F.char_length("shingle").alias("weight"), hash_.alias("hash"))
         if known.limit(BROADCAST_SHINGLES + 1).count() <= BROADCAST_SHINGLES:
             known = F.broadcast(known)
         hashes = texts.select("doc_id", F.posexplode(_positions(F.col("words"), size)).alias("at", "hash"))
-        hits = hashes.join(known, "hash").select("doc_id", "item_id", "n_words", "at", (F.col("at") - F.col("item_at")).alias("start"))
-        lined_up = hits.groupBy("doc_id", "item_id", "n_words", "start").agg(F.count("*").alias("shared"))
-        # A similar window shares 0.8 / 0.9 of the item's shingles. Each inserted or
-        # dropped word costs four of them and splits the rest over one more start.
-        total = F.col("n_words") - size + 1
-        least = 0.7 * total / (1 + 0.1 * total)
-        found = found.union(lined_up.where(F.col("shared") >= least).select("doc_id", "start", "n_words"))
+        hits = hashes.join(known, "hash").groupBy("doc_id", *item)
+        hits = hits.agg(F.sum("weight").alias("total"), F.collect_list(F.struct("at", "hash", "weight")).alias("hits"))
+        hits = hits.where(F.col("total") / F.col("characters") >= MIN_SIMILARITY).select("doc_id", *item, F.inline("hits"))
+
+        # A shingle counts for the windows that hold it, but not for those that
+        # hold its previous occurrence too.
+        previous = F.lag("at").over(Window.partitionBy("doc_id", *item, "hash").orderBy("at"))
+        first = F.greatest(F.col("at") - (F.col("n_words") - size + 1), previous) + 1
+        hits = hits.withColumn("first", first)
+        gain = F.struct(F.col("first").alias("start"), F.col("weight").alias("change"))
+        loss = F.struct((F.col("at") + 1).alias("start"), (-F.col("weight")).alias("change"))
+        changes = hits.select("doc_id", *item, F.inline(F.array(gain, loss)))
+        in_order = Window.partitionBy("doc_id", *item).orderBy("start")
+        shared = changes.select(
+            "*", F.sum("change").over(in_order).alias("shared"), F.lead("start").over(in_order).alias("next")
+        )
+        # The union of both sides holds at least the item's own characters.
+        enough = shared.where((F.col("shared") / F.col("characters") >= MIN_SIMILARITY) & (F.col("next") > F.col("start")))
+        starts = F.explode(F.sequence("start", F.col("next") - 1)).alias("start")
+        found = found.union(enough.select("doc_id", starts, "n_words"))
     return found.distinct()
 
 
@@ -95,7 +112,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     """``doc_id``, ``item_id`` and the best ``similarity`` of every document that
     holds a passage of a benchmark item; other documents are not listed."""
     items = benchmark.select("item_id", text_words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
-    items = stored(items.where(F.col("n_words") > 0), "items")
+    items = items.where(F.col("n_words") > 0).withColumn("characters", _characters(shingles(F.col("words"))))
+    items = stored(items, "items")
 
     placed = windows(documents, items).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("places"))
     texts = documents.select(F.col("doc_id").alias("id"), "text")

@@ -67,6 +67,16 @@ def test_passages_are_found_and_clean_documents_left_alone(documents, benchmark)
     assert find_benchmark_passages(documents(texts), table.where("false")).count() == 0
 
 
+def test_passages_with_reordered_parts_are_found(documents, benchmark):
+    items, table = benchmark
+    words = items[1].split(" ")
+    swapped = " ".join(words[25:] + words[:25])
+    texts = {1: swapped, 2: "before it " + swapped + " after it", 3: " ".join(words[25:] + ["x"] * 25 + words[:25])}
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_benchmark_passages(documents(texts), table).collect()}
+    assert set(found) == {(1, 1), (2, 1)}
+    assert found[1, 1] == found[2, 1]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path, documents, benchmark):
     items, table = benchmark
     draw = random.Random(9)
