@@ -6,12 +6,13 @@ Kinds and their checks, in the order in which equal starts are listed:
 - ``ip``: four dotted numbers of at most 255.
 - ``card``: 14 to 19 digits, single spaces or hyphens between them, Luhn.
 - ``phone``: ``+`` and 10 to 15 digits with spaces, dots, hyphens, brackets.
-- ``iban``: two letters, two check digits and 11 to 30 more characters whose
-  remainder modulo 97 is 1.
+- ``iban``: a country's two letters, two check digits and as many more characters
+  as its IBANs have, with a remainder modulo 97 of 1. After letters without a known
+  length, all of the 11 to 30 characters that follow belong to it.
 - ``ssn``: three, two and four digits with hyphens, in an issued range.
 
-Each kind matches from left to right without overlap; kinds may overlap each
-other. A span's score starts at its kind's base and rises when a context word
+Each kind matches from left to right without overlap, except that an IBAN is
+looked for at every possible start; kinds may overlap each other. A span's score starts at its kind's base and rises when a context word
 stands within ``CONTEXT_CHARS`` before it. Spans below ``MIN_SCORE`` are
 dropped; only ``ssn`` needs its context to reach it.
 
@@ -33,6 +34,27 @@ CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 MARK = "\x01"
 RUN = 256
+# Characters of an IBAN by country, without spaces.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -57,6 +79,14 @@ def _mod_97(match: Column) -> Column:
     return F.aggregate(each, F.lit(0), step) == 1
 
 
+def _iban_pattern() -> str:
+    """Matches nothing but the place where an IBAN may start; group 1 is the IBAN."""
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items()]
+    codes = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = f"(?!{codes})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join([*known, other])})(?![A-Za-z0-9])))"
+
+
 def _octets(match: Column) -> Column:
     return match.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9][0-9]?)?(?:\.|$)){4}$")
 
@@ -68,6 +98,7 @@ class Kind(NamedTuple):
     check: Callable[[Column], Column] | None
     score: float
     context: str
+    ahead: bool = False  # the pattern looks ahead only, and its group 1 is the match
 
 
 # Each pattern starts a match only where one can start, and repeats
@@ -101,10 +132,11 @@ KINDS = [
     Kind(
         "iban",
         "[A-Z]{2}[0-9]{2}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        _iban_pattern(),
         _mod_97,
         0.8,
         "iban|account|bank|transfer",
+        ahead=True,
     ),
     Kind(
         "ssn",
@@ -145,16 +177,23 @@ def _starts(sizes: Column) -> Column:
 def kind_spans(text: Column, kind: Kind) -> Column:
     """Spans of one kind: kind, start, end and score, in text order."""
     # Matches are set off by a mark, so the pieces alternate: between, match, between.
-    marked = F.regexp_replace(F.translate(text, MARK, "\x02"), kind.pattern, f"{MARK}$0{MARK}")
+    marked = F.regexp_replace(F.translate(text, MARK, "\x02"), kind.pattern, f"{MARK}${int(kind.ahead)}{MARK}")
     pieces = F.split(marked, MARK, -1)
 
+    def between(pieces: Column, i: Column) -> Column:
+        """Text between match ``i`` and the one before it."""
+        piece = F.get(pieces, i - 1)
+        if not kind.ahead:
+            return piece
+        return piece.substr(F.coalesce(F.char_length(F.get(pieces, i - 2)), F.lit(0)) + 1, F.char_length(piece))
+
     def spans(pieces: Column, starts: Column) -> Column:
         matches = F.transform(
             F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)),
             lambda i: F.struct(
                 F.get(pieces, i).alias("match"),
                 F.get(starts, i).alias("start"),
-                F.right(F.get(pieces, i - 1), F.lit(CONTEXT_CHARS)).alias("before"),
+                F.right(between(pieces, i), F.lit(CONTEXT_CHARS)).alias("before"),
             ),
         )
         if kind.check:
@@ -172,7 +211,8 @@ def kind_spans(text: Column, kind: Kind) -> Column:
         return F.filter(scored, lambda s: s["score"] >= MIN_SCORE)
 
     def found_in(pieces: Column) -> Column:
-        sizes = F.transform(pieces, F.char_length)
+        # Matches found ahead are copies; the text itself follows in the next piece.
+        sizes = F.transform(pieces, lambda p, i: F.when((i % 2 == 1) & F.lit(kind.ahead), 0).otherwise(F.char_length(p)))
         return F.when(F.size(pieces) > 1, _with(sizes, lambda n: _with(_starts(n), lambda at: spans(pieces, at)))).otherwise(none)
 
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")

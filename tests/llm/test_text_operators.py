@@ -39,6 +39,21 @@ def test_personal_data_equals_plain_matching(documents):
     assert more[5] == ["123-45-6789"]
 
 
+def test_ibans_end_where_their_country_says(documents):
+    # Published example numbers in made-up sentences.
+    german, british, french = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606"
+    texts = {
+        1: f"{german} Please pay",
+        2: f"{german} EUR 500",
+        3: f"{german} {british} {french} 7 A",
+        4: f"SE24 {german} AB12 {british}",
+        5: f"{german}1 {german[:-1]} X{german} {german}x",
+    }
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(texts)).collect()}
+    ibans = {i: [texts[i][s.start : s.end] for s in spans if s.kind == "iban"] for i, spans in found.items()}
+    assert ibans == {1: [german], 2: [german], 3: [german, british, french], 4: [german, british], 5: []}
+
+
 def test_context_words_raise_the_score(documents):
     rows = personal_data.find_personal_data(documents({1: "call +1 826 555 4081", 2: "or +1 826 555 4081"})).collect()
     near, far = (r.spans[0].score for r in sorted(rows))
