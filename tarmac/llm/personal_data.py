@@ -13,7 +13,9 @@ Kinds and their checks, in the order in which equal starts are listed:
 
 Each kind matches from left to right without overlap, except that an IBAN is
 looked for at every possible start; kinds may overlap each other. A span's score starts at its kind's base and rises when a context word
-stands within ``CONTEXT_CHARS`` before it. Spans below ``MIN_SCORE`` are
+stands within ``CONTEXT_CHARS`` before it and after the previous match of its kind.
+In a list, where only separators, "and" or "or" stand between matches, the context of
+one holds for those after it. Spans below ``MIN_SCORE`` are
 dropped; only ``ssn`` needs its context to reach it.
 
 Every step is a column expression on the document's own row, so nothing is
@@ -33,6 +35,8 @@ CONTEXT_CHARS = 48
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.5
 MARK = "\x01"
+# What stands between the members of a list.
+SEPARATORS = r"(?i)^(?:[^\p{L}\p{N}]|\b(?:and|or)\b)*+$"
 RUN = 256
 # Characters of an IBAN by country, without spaces.
 IBAN_LENGTHS = {
@@ -188,27 +192,39 @@ def kind_spans(text: Column, kind: Kind) -> Column:
         return piece.substr(F.coalesce(F.char_length(F.get(pieces, i - 2)), F.lit(0)) + 1, F.char_length(piece))
 
     def spans(pieces: Column, starts: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2))
+        return _with(near_context(pieces, places), lambda near: scored(pieces, starts, places, near))
+
+    def near_context(pieces: Column, places: Column) -> Column:
+        """``y`` for every match with a context word before it or its list."""
+
+        def own(before: Column) -> Column:
+            word = F.right(before, F.lit(CONTEXT_CHARS)).rlike(f"(?i)\\b(?:{kind.context})")
+            listed = (F.char_length(before) <= CONTEXT_CHARS) & before.rlike(SEPARATORS)
+            return F.when(word, "y").when(listed, "l").otherwise("n")
+
+        each = F.array_join(F.transform(places, lambda i: _with(between(pieces, i), own)), "")
+        return F.split(F.regexp_replace(each, r"(?:(?<=y)|(?!^)\G)l", "y"), "(?!^)(?!$)")
+
+    def scored(pieces: Column, starts: Column, places: Column, near: Column) -> Column:
         matches = F.transform(
-            F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2)),
-            lambda i: F.struct(
-                F.get(pieces, i).alias("match"),
-                F.get(starts, i).alias("start"),
-                F.right(between(pieces, i), F.lit(CONTEXT_CHARS)).alias("before"),
+            places,
+            lambda i, n: F.struct(
+                F.get(pieces, i).alias("match"), F.get(starts, i).alias("start"), (F.get(near, n) == "y").alias("near")
             ),
         )
         if kind.check:
             matches = F.filter(matches, lambda m: kind.check(m["match"]))
-        context = lambda m: m["before"].rlike(f"(?i)\\b(?:{kind.context})")
-        scored = F.transform(
+        found = F.transform(
             matches,
             lambda m: F.struct(
                 F.lit(kind.name).alias("kind"),
                 m["start"].alias("start"),
                 (m["start"] + F.char_length(m["match"])).alias("end"),
-                F.least(F.lit(1.0), F.lit(kind.score) + F.when(context(m), CONTEXT_BONUS).otherwise(0.0)).alias("score"),
+                F.least(F.lit(1.0), F.lit(kind.score) + F.when(m["near"], CONTEXT_BONUS).otherwise(0.0)).alias("score"),
             ),
         )
-        return F.filter(scored, lambda s: s["score"] >= MIN_SCORE)
+        return F.filter(found, lambda s: s["score"] >= MIN_SCORE)
 
     def found_in(pieces: Column) -> Column:
         # Matches found ahead are copies; the text itself follows in the next piece.

@@ -60,6 +60,20 @@ def test_context_words_raise_the_score(documents):
     assert near > far
 
 
+def test_context_holds_for_a_whole_list(documents):
+    # Invented numbers.
+    numbers = [f"{n}-45-6789" for n in range(101, 140)]
+    texts = {
+        1: "social security numbers: " + ", ".join(numbers),
+        2: "ssn 123-45-6789; 234-56-7890 and 345-67-8901 but order 123-45-6788, 123-45-6787",
+        3: "123-45-6789, 234-56-7890, ssn 345-67-8901",
+        4: "ssn 123-45-6789" + " " * 60 + "234-56-7890",
+    }
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(texts)).collect()}
+    ssns = {i: [texts[i][s.start : s.end] for s in spans if s.kind == "ssn"] for i, spans in found.items()}
+    assert ssns == {1: numbers, 2: ["123-45-6789", "234-56-7890", "345-67-8901"], 3: ["345-67-8901"], 4: ["123-45-6789"]}
+
+
 def test_personal_data_query_on_whole_tables(spark, tables):
     texts = dict(queries.table(spark, tables, "documents").select("doc_id", "text").collect())
     for row in queries.personal_data_spans(spark, tables).collect():
