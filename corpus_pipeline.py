@@ -21,9 +21,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents without any identifiable language.
 
     The model learns from the stage's own labelled documents. Its doubt between
-    two languages is no reason to drop a text; only ``und`` is.
+    two languages is no reason to drop a text; only ``und`` is. Without labels to
+    learn from, only texts that are null or have no letter are dropped.
     """
-    found = language_id.identify_languages(docs, language_id.train(docs))
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(language_id.LETTER))
+    found = language_id.identify_languages(docs, model)
     rejected = found.where(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 

@@ -31,6 +31,8 @@ EPOCHS = 3
 STEP, SMOOTHING, L1, L2 = 0.5, 1.0, 1e-3, 1e-4
 UNKNOWN = "und"
 
+# A letter in Spark's patterns, and the same in Python's.
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
 _LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -90,3 +90,11 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path, docum
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(clean)
+
+
+def test_unlabelled_documents_stay_if_they_have_letters(spark, documents):
+    docs = documents({1: "the cat", 2: "été", 3: "12 ... !?", 4: "", 5: None, 6: "1\n日本"})
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 6}
