@@ -3,6 +3,9 @@
 Every stage takes the documents that the one before it kept. Its result is
 written below ``spark.checkpoint.dir`` and read back, so a lost executor never
 sends the run back to the start. All but the last return the input's columns.
+
+Stages point at documents by ``doc_id``. Rows without one are dropped only as
+repeated rows, or for want of a letter where no language could be learned.
 """
 
 from __future__ import annotations
@@ -42,10 +45,12 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one row of those
+    that repeat both ``doc_id`` and text. A null ``doc_id`` counts as equal to another."""
     found = near_duplicates.find_near_duplicates(docs, NEAR_PERCENT)
     copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

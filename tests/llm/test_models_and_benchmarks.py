@@ -98,3 +98,12 @@ def test_unlabelled_documents_stay_if_they_have_letters(spark, documents):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2, 6}
+
+
+def test_repeated_rows_stay_once(spark, documents):
+    docs = documents({1: "one two three four five six", 2: "quite another text than the first"})
+    without_id = docs.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit("no id at all here"))
+    docs = docs.union(docs.where("doc_id = 1")).union(without_id).union(without_id)
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2]
