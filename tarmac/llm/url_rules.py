@@ -10,7 +10,7 @@ broadcast; a longer list only lets more false candidates through. An exact join
 with the list removes those.
 
 URLs without ``://`` have an empty host and path, fit no entry and are allowed.
-Rows equal in id and URL give one result row.
+Every row gives one result row, also when it repeats another.
 """
 
 from __future__ import annotations
@@ -80,9 +80,11 @@ def judge_urls(pages: DataFrame, entries: DataFrame) -> DataFrame:
     hits = tested.where(present[0] & present[1] & present[2] & present[3]).join(entries, ["entry_host", "entry_path"])
     rule = F.concat("entry_host", "entry_path")
     hits = hits.select("page_id", "host", "path", F.struct(F.char_length(rule).alias("size"), rule.alias("rule"), "verdict").alias("hit"))
-    # Every page once more without a hit, so that pages no entry fits stay.
-    judged = hits.unionByName(urls, allowMissingColumns=True).groupBy("page_id", "host", "path").agg(F.max("hit").alias("best"))
-    return judged.select(
+    # Every page once more without a hit, so that pages no entry fits stay and
+    # repeated rows are counted.
+    pages_and_hits = hits.unionByName(urls.withColumn("row", F.lit(1)), allowMissingColumns=True)
+    judged = pages_and_hits.groupBy("page_id", "host", "path").agg(F.max("hit").alias("best"), F.sum("row").cast("int").alias("rows"))
+    return judged.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "page_id",
         "host",
         "path",

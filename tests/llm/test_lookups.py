@@ -48,6 +48,14 @@ def test_urls_follow_the_longest_entry(spark):
     assert url_rules.judge_urls(pages, entries.where("false")).where("verdict = 'block'").count() == 0
 
 
+def test_repeated_pages_are_all_judged(spark):
+    urls = ["http://a.example.org/es/1?x", "http://a.example.org/es/1#y", "http://x.net/", "http://x.net/", None, None]
+    pages = spark.createDataFrame([(7, u) for u in urls], "page_id long, url string")
+    entries = spark.createDataFrame(queries.URL_ENTRIES, "host string, path string, verdict string")
+    found = [tuple(r)[1:] for r in url_rules.judge_urls(pages, entries).collect()]
+    assert sorted(found, key=str) == sorted(map(judge, urls), key=str)
+
+
 def test_page_query_on_whole_tables(spark, tables):
     urls = dict(queries.table(spark, tables, "pages").select("page_id", "url").collect())
     found = {r.page_id: tuple(r)[1:] for r in queries.judge_pages(spark, tables).collect()}
