@@ -7,12 +7,13 @@ of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_folder
 from . import benchmark_passages as decontamination
-from . import bpe, language_id, line_dedup, near_duplicates, personal_data, quality, token_files, url_rules, vector_search
+from . import bpe, language_id, lexical_search, line_dedup, near_duplicates, personal_data, quality
+from . import source_mix, token_files, url_rules, vector_search
 
 # Kinds that every consumer of personal-data spans relies on.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -123,3 +124,24 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item."""
     return decontamination.find_benchmark_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def source_mix_words(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes.
+
+    Sources weigh 1, 2 and 3 in turn, in order of their names.
+    """
+    documents = table(spark, root, "documents")
+    order = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))  # one row per source
+    weights = documents.select("source").distinct().select("source", ((order - 1) % 3 + 1).alias("weight"))
+    mix = source_mix.mix_sources(documents, weights)
+    place = ["number", "start"]
+    taken = mix.pieces.groupBy(place).agg(F.sum("n_words").alias("taken"))
+    # An empty document starts where the next one does.
+    words = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long")
+    return mix.documents.join(taken, place, "left").select("doc_id", "size", "source_size", "target", words.alias("taken"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with the words of each benchmark item."""
+    return lexical_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
