@@ -27,6 +27,7 @@ from __future__ import annotations
 import hashlib
 import math
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -66,16 +67,22 @@ def _tree_draws(seed: int, group: str, trees: int) -> tuple[np.ndarray, np.ndarr
     return a, b
 
 
-def raw_scores(x: np.ndarray, keys: list[str], group: str, seed: int, trees: int, sample: int) -> np.ndarray:
-    """Raw anomaly scores ``-2 ** (-E[h(x)] / c(psi))`` of finite values ``x``.
+class Forest(NamedTuple):
+    """Trees as rows of arrays; node ``i`` has the children ``2i`` and ``2i + 1``."""
+
+    sampled: int
+    is_leaf: np.ndarray
+    threshold: np.ndarray
+    leaf_size: np.ndarray
+
+
+def grow_forest(x: np.ndarray, keys: list[str], group: str, seed: int, trees: int, sample: int) -> Forest:
+    """Grow the trees on at least two finite values ``x``.
 
     ``keys`` are the rows' unique keys (e.g. ISO dates), used to draw the
-    per-tree samples. Returns NaN for every row when fewer than two rows.
+    per-tree samples.
     """
-    n = len(x)
-    psi = min(sample, n)
-    if psi < 2:
-        return np.full(n, np.nan)
+    psi = min(sample, len(x))
     a, b = _tree_draws(seed, group, trees)
     row_hash = np.array([_h(f"r|{k}") for k in keys], dtype=np.int64)
     draws = (a[:, None] * row_hash[None, :] + b[:, None]) % PRIME
@@ -124,10 +131,23 @@ def raw_scores(x: np.ndarray, keys: list[str], group: str, seed: int, trees: int
             start[:, right] = np.where(split, mid, 0)
             stop[:, right] = np.where(split, hi_i, 0)
 
+    return Forest(psi, is_leaf, threshold, leaf_size)
+
+
+def raw_scores(x: np.ndarray, keys: list[str], group: str, seed: int, trees: int, sample: int) -> np.ndarray:
+    """Raw anomaly scores ``-2 ** (-E[h(x)] / c(psi))`` of finite values ``x``.
+
+    Returns NaN for every row when fewer than two rows.
+    """
+    if min(sample, len(x)) < 2:
+        return np.full(len(x), np.nan)
+    psi, is_leaf, threshold, leaf_size = grow_forest(x, keys, group, seed, trees, sample)
+    uniq, tree_ix = np.unique(x), np.arange(trees)[:, None]
+
     # Route each distinct value down every tree.
-    node = np.ones((trees, u_count), dtype=np.int64)
-    path_depth = np.zeros((trees, u_count), dtype=np.float64)
-    for _ in range(max_depth + 1):
+    node = np.ones((trees, len(uniq)), dtype=np.int64)
+    path_depth = np.zeros((trees, len(uniq)), dtype=np.float64)
+    while True:
         leaf = is_leaf[tree_ix, node]
         if leaf.all():
             break

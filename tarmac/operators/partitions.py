@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.session import run_folder
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -19,6 +24,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+@contextmanager
+def written_once(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` from a new folder on shared storage, for several uses of one costly result.
+
+    The folder is removed at the end of the block.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, label)
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        fs, jpath = _fs_and_path(spark, folder)
+        fs.delete(jpath, True)
+
+
 def write_partitions(
     df: DataFrame,
     path: str,

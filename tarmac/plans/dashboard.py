@@ -19,6 +19,7 @@ from tarmac.plans.jobs import (
     LakePaths,
     default_paths,
     run_year,
+    stage_folder,
 )
 from tarmac.plans.warehouse import DEFAULT_YEAR
 from tarmac.schemas import DASHBOARD_COLUMNS, STAGE_SCHEMA
@@ -117,7 +118,7 @@ def load_year_into_dashboard(
     other years of ``flights``.
     """
     paths = paths or default_paths(spark, "dashboard")
-    if not path_exists(spark, f"{paths.stage}/_SUCCESS"):
+    if not path_exists(spark, f"{stage_folder(spark, paths)}/_SUCCESS"):
         others = flights(spark, root).where(F.col("year") != year).select(*STAGE_SCHEMA.names)
         write_partitions(others, paths.stage, ["year"], dynamic=False)
     run_year(spark, root, year, run_time, paths)

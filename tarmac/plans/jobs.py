@@ -26,6 +26,7 @@ from tarmac.operators.partitions import (
     path_exists,
     read_partition,
     write_partitions,
+    written_once,
 )
 from tarmac.plans.raw import DEFAULT_LAST_RUN, late_years_in_files, years_to_rerun_of
 from tarmac.plans.scoring import DEFAULT_SEED, score_daily
@@ -97,32 +98,48 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
 # --- raw to stage ---------------------------------------------------------------------
 
 
-def load_raw_lines(spark: SparkSession, lines: DataFrame, paths: LakePaths) -> None:
-    """Parse raw lines, append typed rows to their year partitions, quarantine the rest.
+def stage_folder(spark: SparkSession, paths: LakePaths) -> str:
+    """The folder of the stage table, which a repair moves to a new one."""
+    return current_version(spark, paths.stage)
+
+
+def load_raw_lines(spark: SparkSession, lines: DataFrame, paths: LakePaths, years: list[int] | None = None) -> None:
+    """Parse raw lines, replace the stage rows of their years, quarantine the rest.
+
+    Lines are parsed once, into a table that feeds both. ``years`` are those to
+    replace; one without loadable lines ends up empty. Without it, they are the
+    lines' own.
 
     The stage write is not repartitioned by year: a year of flights is far
     too large for one task, so every task writes its own files into the
     year folders it holds.
     """
-    parsed = raw_csv.with_headers(lines)
-    write_partitions(raw_csv.stage_rows(parsed), paths.stage, ["year"], dynamic=True)
-    # A year that now loads cleanly must not keep the lines rejected earlier.
-    years = [row[0] for row in lines.select(F.col("year").cast("int")).distinct().collect()]
-    counts = Observation()
-    rejected = observed = raw_csv.rejected_lines(parsed)
-    if years:
-        observed = rejected.observe(counts, *[F.count_if(F.col("year") == y).alias(str(y)) for y in years])
-    write_partitions(observed, paths.quarantine, ["year"], dynamic=True)
-    for year in years:
-        if not counts.get[str(year)]:
-            clear_partition(rejected, paths.quarantine, "year", year)
-    _register(spark, STAGE_TABLE, paths.stage, STAGE_SCHEMA, ["year"], lines.select("year"))
+    if years is None:
+        years = [row[0] for row in lines.select(F.col("year").cast("int")).distinct().collect()]
+    stage = stage_folder(spark, paths)
+    with written_once(raw_csv.judged_lines(raw_csv.with_headers(lines)), "judged-lines") as judged:
+        good, bad = raw_csv.loadable(judged), raw_csv.rejected(judged)
+        for rows, folder in ((good, stage), (bad, paths.quarantine)):
+            write_partitions(rows, folder, ["year"], dynamic=True)
+            filled = {row[0] for row in rows.select("year").distinct().collect()}
+            for year in set(years) - filled:
+                clear_partition(rows, folder, "year", year)
+    _register(spark, STAGE_TABLE, stage, STAGE_SCHEMA, ["year"], spark.createDataFrame([(y,) for y in years], "year int"))
 
 
 def read_stage(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    if not path_exists(spark, paths.stage):
+    stage = stage_folder(spark, paths)
+    if not path_exists(spark, stage):
         return spark.createDataFrame([], STAGE_SCHEMA)
-    return spark.read.schema(STAGE_SCHEMA).parquet(paths.stage)
+    return spark.read.schema(STAGE_SCHEMA).parquet(stage)
+
+
+def stage_flights(spark: SparkSession, root: str, paths: LakePaths) -> DataFrame:
+    """The flights that yearly jobs read: the repaired stage table of the lake, or
+    ``flights`` in ``root`` while there is none."""
+    if stage_folder(spark, paths) == paths.stage:
+        return flights(spark, root)
+    return read_stage(spark, paths)
 
 
 def raw_lines(spark: SparkSession, root: str, year: int, raw_files: str | None = None) -> DataFrame:
@@ -150,8 +167,8 @@ def raw_to_stage(
     """
     paths = paths or default_paths(spark, "raw-to-stage")
     lines = raw_lines(spark, root, year, raw_files)
-    load_raw_lines(spark, lines, paths)
-    return read_partition(spark, paths.stage, {"year": year}, STAGE_SCHEMA).select(*STAGE_SCHEMA.names)
+    load_raw_lines(spark, lines, paths, [year])
+    return read_partition(spark, stage_folder(spark, paths), {"year": year}, STAGE_SCHEMA).select(*STAGE_SCHEMA.names)
 
 
 # --- stage to analytics ----------------------------------------------------------------
@@ -159,7 +176,7 @@ def raw_to_stage(
 
 def write_daily(
     spark: SparkSession, daily: DataFrame, paths: LakePaths, register: bool = True, years: list[int] | None = None
-) -> None:
+) -> DataFrame:
     """Write daily means partitioned by year, month and date, one file per day.
 
     A day holds one row per airport, so hash-partitioning by the partition
@@ -167,7 +184,8 @@ def write_daily(
     The means (one row per airport-day, far smaller than the flights) are
     checkpointed first so that registering the written days does not
     recompute them. ``years`` are replaced whole: a corrected file can take
-    days away. Without it, only the days present are replaced.
+    days away. Without it, only the days present are replaced. Returns the rows
+    written.
     """
     checkpoint_root(spark)
     daily = daily.select(*DAILY_SCHEMA.names).checkpoint(eager=True)
@@ -180,6 +198,7 @@ def write_daily(
         write_partitions(rows, folder, DAILY_PARTITIONS[1:], one_file_per_partition=True, dynamic=False)
     if register:
         _publish_daily(spark, ANALYTICS_TABLE, table, daily)
+    return daily
 
 
 def _publish_daily(spark: SparkSession, name: str, path: str, written: DataFrame) -> None:
@@ -198,17 +217,28 @@ def read_daily_year(spark: SparkSession, paths: LakePaths, year: int) -> DataFra
     return read_partition(spark, current_version(spark, paths.analytics), {"flight_year": year}, DAILY_SCHEMA)
 
 
+def write_daily_year(spark: SparkSession, stage: DataFrame, year: int, paths: LakePaths) -> DataFrame:
+    """Write one year's daily means and read back exactly the days written.
+
+    Days that an earlier run wrote and this one has no flights for stay stored,
+    but are no part of the result.
+    """
+    written = write_daily(spark, year_daily_mean(stage, year), paths)
+    days = written.select("flight_date").distinct()
+    return read_daily_year(spark, paths, year).join(days, "flight_date", "left_semi").select(*DAILY_SCHEMA.names)
+
+
 def stage_to_analytics(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, paths: LakePaths | None = None
 ) -> DataFrame:
     """One year's mean departure delay per airport and day, written by date.
 
     Reads the year's stage folder only; rows dated in another year are left
-    out so no other year's partitions change. Returns the written rows.
+    out so no other year's partitions change, and only the days present are
+    replaced. Returns the written rows.
     """
     paths = paths or default_paths(spark, "stage-to-analytics")
-    write_daily(spark, year_daily_mean(flights(spark, root), year), paths, years=[year])
-    return read_daily_year(spark, paths, year)
+    return write_daily_year(spark, stage_flights(spark, root, paths), year, paths)
 
 
 def read_analytics_year(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -273,7 +303,7 @@ def analytics_backfill(spark: SparkSession, root: str, first: int, last: int, pa
     it writes, so a partial earlier attempt is replaced, never appended to).
     """
     done = _finished_years(spark, paths)
-    fl = flights(spark, root)
+    fl = stage_flights(spark, root, paths)
     for year in range(first, last + 1):
         if year in done:
             continue
@@ -335,11 +365,15 @@ def repair_stage_table(spark: SparkSession, root: str, paths: LakePaths | None =
     """Move misfiled flights to their date's year and keep repeated rows once.
 
     The repaired table goes to a new folder, so the flights stay readable and
-    an interrupted repair loses none. ``state``/repairs records, per year, the
-    rows that moved in and the copies that were dropped.
+    an interrupted repair loses none. Yearly jobs of this lake and the catalog
+    table then read it. ``state``/repairs records, per year, the rows that moved
+    in and the copies that were dropped.
     """
     paths = paths or default_paths(spark, "repair")
+    before_it = stage_folder(spark, paths)
     stored = flights(spark, root)
+    if before_it != paths.stage:
+        stored = spark.read.schema(stored.schema).parquet(before_it)
     moved = stored.withColumn("moved", is_misfiled()).withColumn(
         "year", F.coalesce(F.year("fl_date"), F.col("year")).cast("int")
     )
@@ -351,6 +385,7 @@ def repair_stage_table(spark: SparkSession, root: str, paths: LakePaths | None =
     after = repaired.groupBy("year").agg(F.count(F.lit(1)).alias("kept"))
     record = before.join(after, "year").select("year", "moved_in", (F.col("rows") - F.col("kept")).alias("dropped"))
     record.write.mode("overwrite").parquet(f"{paths.state}/repairs")
+    _register(spark, STAGE_TABLE, target, STAGE_SCHEMA, ["year"], repaired)
     return repaired
 
 
@@ -426,11 +461,8 @@ def run_year(
     run before later zones are touched. Returns the warehouse table.
     """
     paths = paths or default_paths(spark, "run-year")
-    lines = raw_lines(spark, root, year, raw_files)
-    load_raw_lines(spark, lines, paths)
-    stage = read_stage(spark, paths)
-    write_daily(spark, year_daily_mean(stage, year), paths, years=[year])
-    daily = read_daily_year(spark, paths, year)
+    load_raw_lines(spark, raw_lines(spark, root, year, raw_files), paths, [year])
+    daily = write_daily_year(spark, read_stage(spark, paths), year, paths)
     score_and_load(spark, daily, run_time, paths, anomalies(spark, root), seed, [year])
     return warehouse.read_table(spark, paths.warehouse)
 
@@ -451,9 +483,10 @@ def backfill_years(
     equals the yearly upserts applied one after another.
     """
     paths = paths or default_paths(spark, "backfill")
-    fl = flights(spark, root).where(F.col("year").between(first, last))
-    write_daily(spark, daily_mean(fl.where(F.year("fl_date") == F.col("year"))), paths)
+    fl = stage_flights(spark, root, paths).where(F.col("year").between(first, last))
+    written = write_daily(spark, daily_mean(fl.where(F.year("fl_date") == F.col("year"))), paths)
     daily = read_daily_table(spark, paths.analytics).where(F.col("flight_year").between(first, last))
+    daily = daily.join(written.select("flight_date").distinct(), "flight_date", "left_semi")
     years = list(range(first, last + 1))
     score_and_load(spark, daily, run_time, paths, anomalies(spark, root), seed, years)
     return warehouse.read_table(spark, paths.warehouse)

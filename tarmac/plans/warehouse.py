@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators import reports, warehouse
+from tarmac.operators import report_store, reports, warehouse
 from tarmac.operators.aggregates import daily_mean
 from tarmac.operators.partitions import path_exists, write_partitions
 from tarmac.operators.upsert import KeyCheckError, batch_key_report, latest_per_key
@@ -392,11 +392,9 @@ def read_report(spark: SparkSession, reports_dir: str, report_key: str) -> DataF
     return stored.where((F.col("flight_year") == year) & (F.col("report_key") == report_key))
 
 
-def annual_reports_of(scored: DataFrame, year: int | list[int], reports_dir: str | None) -> DataFrame:
-    """Reports of one or more years from scored rows; written when ``reports_dir`` is set."""
-    years = [year] if isinstance(year, int) else list(year)
-    s = reports.series(scored.where(F.col("flight_year").isin(years)))
-    docs = reports.documents(s).select(
+def annual_documents(scored: DataFrame) -> DataFrame:
+    """One report per airport and year of scored rows."""
+    return reports.documents(reports.series(scored)).select(
         "flight_year",
         "origin_airport",
         "title",
@@ -407,6 +405,12 @@ def annual_reports_of(scored: DataFrame, year: int | list[int], reports_dir: str
         "last_date",
         "document",
     )
+
+
+def annual_reports_of(scored: DataFrame, year: int | list[int], reports_dir: str | None) -> DataFrame:
+    """Reports of one or more years from scored rows; written when ``reports_dir`` is set."""
+    years = [year] if isinstance(year, int) else list(year)
+    docs = annual_documents(scored.where(F.col("flight_year").isin(years)))
     if reports_dir:
         write_reports(docs, reports_dir)
     return docs
@@ -420,6 +424,49 @@ def annual_reports(
     return annual_reports_of(anomalies(spark, root), year, out)
 
 
+def load_and_refresh_reports(spark: SparkSession, table_dir: str, store: str, batches: DataFrame) -> int:
+    """Load update batches and rebuild only the reports that they change.
+
+    Those are the airport-years of all rows that a loadable batch brings or
+    replaces. They are noted before the load, so a run that stops at any point is
+    completed by the next. Returns the number of the store's new revision.
+    """
+    report = batch_key_report(batches, ["batch_id"], WAREHOUSE_KEY)
+    brought = batches.join(report.where("loadable").select("batch_id"), "batch_id", "left_semi")
+    replaced = warehouse.read_table(spark, table_dir).join(brought, WAREHOUSE_KEY, "left_semi")
+    changed = brought.select(*report_store.REPORT).union(replaced.select(*report_store.REPORT))
+    report_store.note_changes(spark, store, changed.where("flight_year IS NOT NULL"))
+    warehouse.apply_batches(spark, table_dir, batches)
+    return report_store.refresh_reports(spark, store, warehouse.read_table(spark, table_dir), annual_documents)
+
+
+def refresh_reports_after_load(
+    spark: SparkSession, root: str, table_dir: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Load all pending batches and bring the stored airport reports up to date.
+
+    A new store first gets the reports of all years. Returns the store as read back;
+    ``rewritten`` marks the reports that this load changed.
+    """
+    table_dir = table_dir or run_folder(spark, "warehouse")
+    store = store or run_folder(spark, "report-store")
+    warehouse.ensure_table(spark, table_dir, seed=anomalies(spark, root))
+    if not report_store.last_revision(spark, store):
+        table = warehouse.read_table(spark, table_dir)
+        report_store.note_changes(spark, store, table.where("flight_year IS NOT NULL"))
+        report_store.refresh_reports(spark, store, table, annual_documents)
+    revision = load_and_refresh_reports(spark, table_dir, store, updates(spark, root))
+    return report_store.read_reports(spark, store).select(
+        "report_key",
+        "flight_year",
+        "origin_airport",
+        "n_points",
+        "n_outliers",
+        (F.col("revision") == revision).alias("rewritten"),
+        "document",
+    )
+
+
 OUTLIER_DAY_STREAKS_SQL = """
 WITH d AS (
   SELECT DISTINCT origin_airport, flight_date FROM departure_anomalies WHERE outlier = 'yes'
