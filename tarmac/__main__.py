@@ -65,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     late = job("refresh-late-years", "rebuild years with raw files newer than the last run")
     late.add_argument("--last-run", type=_time, required=True)
     late.add_argument("--raw-files")
+    due = job("catch-up", "do all yearly runs that are due and not finished")
+    due.add_argument("--now", type=_time, default=None, help="ISO time that decides which runs are due (default now)")
+    due.add_argument("--raw-files")
     job("apply-updates", "stream pending update batches into the warehouse")
     job("daily-stream", "stream stage files into per-day means")
     c = sub.add_parser("ingest-csv", help="stream CSV files landing under year=YYYY folders into stage")
@@ -97,6 +100,8 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.resume_analytics_backfill(spark, args.root, args.first, args.last, paths)
     elif args.command == "refresh-late-years":
         out = jobs.refresh_late_years(spark, args.root, args.last_run, paths, raw_files=args.raw_files)
+    elif args.command == "catch-up":
+        out = jobs.catch_up_yearly_runs(spark, args.root, args.now or now, paths=paths, raw_files=args.raw_files)
     elif args.command == "apply-updates":
         out = updates.apply_update_stream(spark, args.root, paths.warehouse, paths.state)
     else:

@@ -96,6 +96,15 @@ def finish_replacement(spark: SparkSession, path: str, partition_cols: list[str]
         spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(pending)
 
 
+def replace_whole(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the top-level partitions ``values`` of a table; those that ``df`` has
+    no row for end up empty."""
+    write_partitions(df, path, [column])
+    filled = {row[0] for row in df.select(column).distinct().collect()}
+    for value in set(values) - filled:
+        clear_partition(df, path, column, value)
+
+
 def clear_partition(table: DataFrame, path: str, column: str, value: object) -> None:
     """Leave one top-level partition of the table at ``path`` without rows."""
     folder = f"{path.rstrip('/')}/{column}={value}"

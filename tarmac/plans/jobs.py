@@ -20,11 +20,11 @@ from tarmac.functions.flights import is_misfiled
 from tarmac.operators import warehouse
 from tarmac.operators.aggregates import daily_mean, year_daily_mean
 from tarmac.operators.partitions import (
-    clear_partition,
     current_version,
     new_version_path,
     path_exists,
     read_partition,
+    replace_whole,
     write_partitions,
     written_once,
 )
@@ -118,12 +118,8 @@ def load_raw_lines(spark: SparkSession, lines: DataFrame, paths: LakePaths, year
         years = [row[0] for row in lines.select(F.col("year").cast("int")).distinct().collect()]
     stage = stage_folder(spark, paths)
     with written_once(raw_csv.judged_lines(raw_csv.with_headers(lines)), "judged-lines") as judged:
-        good, bad = raw_csv.loadable(judged), raw_csv.rejected(judged)
-        for rows, folder in ((good, stage), (bad, paths.quarantine)):
-            write_partitions(rows, folder, ["year"], dynamic=True)
-            filled = {row[0] for row in rows.select("year").distinct().collect()}
-            for year in set(years) - filled:
-                clear_partition(rows, folder, "year", year)
+        replace_whole(raw_csv.loadable(judged), stage, "year", years)
+        replace_whole(raw_csv.rejected(judged), paths.quarantine, "year", years)
     _register(spark, STAGE_TABLE, stage, STAGE_SCHEMA, ["year"], spark.createDataFrame([(y,) for y in years], "year int"))
 
 
@@ -492,6 +488,56 @@ def backfill_years(
     return warehouse.read_table(spark, paths.warehouse)
 
 
+RUN_LOG = (
+    "run_date date, flight_year int, stage_rows bigint, scored_days bigint, reports bigint, warehouse_rows bigint"
+)
+
+
+def finished_runs(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """The log of yearly runs that finished in all zones, with what each of them wrote."""
+    folder = f"{paths.state}/finished_runs"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], RUN_LOG)
+    return spark.read.schema(RUN_LOG).parquet(folder)
+
+
+def catch_up_yearly_runs(
+    spark: SparkSession,
+    root: str,
+    now: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc),
+    finished: list[dt.date] | None = None,
+    paths: LakePaths | None = None,
+    seed: int = DEFAULT_SEED,
+    raw_files: str | None = None,
+) -> DataFrame:
+    """Do all yearly runs that are due at ``now`` and not finished, oldest first.
+
+    A run is dated 1 January of the year it processes and is due when that year has
+    ended. ``finished`` are run dates to leave out besides those in the lake's
+    log. A run is logged after its last zone is written. Each of its steps
+    replaces what an earlier attempt left and stamps rows with the time the run was
+    due, so a chain that stopped anywhere ends up like one that never did.
+
+    Returns the log entries of the runs done in this call.
+    """
+    paths = paths or default_paths(spark, "catch-up")
+    done = {row.run_date for row in finished_runs(spark, paths).select("run_date").collect()} | set(finished or [])
+    dates = []
+    for year in range(FIRST_YEAR, LAST_YEAR + 1):
+        run_date, due = dt.date(year, 1, 1), dt.datetime(year + 1, 1, 1, tzinfo=dt.timezone.utc)
+        if due > now or run_date in done:
+            continue
+        table = run_year(spark, root, year, due, paths, seed, raw_files)
+        stage = read_stage(spark, paths)
+        daily = year_daily_mean(stage, year)
+        scored, reports = daily.agg(F.count(F.lit(1)), F.count_distinct("origin_airport")).first()
+        staged = stage.where(F.col("year") == year).count()
+        entry = spark.createDataFrame([(run_date, year, staged, scored, reports, table.count())], RUN_LOG)
+        entry.coalesce(1).write.mode("append").parquet(f"{paths.state}/finished_runs")
+        dates.append(run_date)
+    return finished_runs(spark, paths).where(F.col("run_date").isin(dates))
+
+
 # --- the same results stated in SQL ----------------------------------------------------------
 
 REPAIR_STAGE_TABLE_SQL = """

@@ -1,4 +1,4 @@
-"""Checks over the raw CSV zone: rejected lines, file inventory, inferred types."""
+"""Checks over the raw CSV zone: rejected lines, file inventory, late files."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.partitions import write_partitions
-from tarmac.session import checkpoint_root, run_folder
-from tarmac.sources import catalog, raw_csv
+from tarmac.sources import raw_csv
 from tarmac.sources.raw_files import list_raw_files, read_raw_lines
 from tarmac.sources.tables import csv_lines
 
@@ -69,80 +67,6 @@ def raw_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-RAW_TABLE = "raw.us_flights_airline_delay_cancellation"
-
-
-def _typed_by_inference(value: F.Column, inferred: str) -> F.Column:
-    text = F.nullif(value, F.lit(""))
-    if inferred == "bigint":
-        return text.try_cast("bigint")
-    if inferred == "double":
-        return text.try_cast("double")
-    if inferred == "date":
-        return F.try_to_date(text, "yyyy-MM-dd")
-    return text
-
-
-def register_raw_table(spark: SparkSession, lines: DataFrame, inferred: DataFrame, name: str = RAW_TABLE) -> None:
-    """Store the raw lines as a typed catalog table partitioned by folder year.
-
-    Each field binds by its file's header name and takes the inferred type.
-    The inferred schema is one row per column (a few dozen rows).
-    """
-    types = [(r.column_name, r.inferred_type) for r in inferred.orderBy("column_name").collect()]
-    parsed = raw_csv.with_headers(lines).where(~F.col("is_empty") & F.col("field_count_ok"))
-    cols = [
-        _typed_by_inference(
-            F.get(F.col("fields"), (F.array_position("header", F.lit(c)) - 1).cast("int")), t
-        ).alias(c)
-        for c, t in types
-    ]
-    rows, folder = parsed.select(*cols, F.col("year").cast("int").alias("year")), run_folder(spark, "raw-table")
-    write_partitions(rows, folder, ["year"], dynamic=False)
-    database = name.split(".")[0]
-    catalog.ensure_database(spark, database, f"{checkpoint_root(spark)}/catalog/{database}.db")
-    catalog.ensure_table(spark, name, folder, rows.schema, ["year"])
-
-
-def infer_raw_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Infer each raw column's type from every loadable line of every file.
-
-    Fields are exploded to (column, value) pairs and folded per column with
-    boolean ``min`` aggregates, combined map-side, so the shuffle carries
-    one row per column and task. The raw table is then registered with
-    these types (see ``register_raw_table``).
-    """
-    checkpoint_root(spark)
-    lines = csv_lines(spark, root)
-    parsed = raw_csv.with_headers(lines).where(~F.col("is_empty") & F.col("field_count_ok"))
-    # Every header name counts, also one that no loadable line has a field for.
-    named = lines.where(F.col("line_number") == 1).select(
-        F.explode(raw_csv.header_names(F.col("line"))).alias("column_name"), F.lit("").alias("value")
-    )
-    pairs = parsed.select(F.posexplode("fields").alias("pos", "value"), "header").select(
-        F.get("header", F.col("pos").cast("int")).alias("column_name"), "value"
-    )
-    v = F.col("value")
-    filled = v != F.lit("")
-    is_date = v.rlike(raw_csv.DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-    per_col = pairs.unionByName(named).groupBy("column_name").agg(
-        F.sum(F.when(filled, 1).otherwise(0)).cast("bigint").alias("non_empty"),
-        F.min(F.when(filled, v.rlike(raw_csv.INTEGER_TEXT))).alias("all_int"),
-        F.min(F.when(filled, v.rlike(raw_csv.DECIMAL_TEXT))).alias("all_dec"),
-        F.min(F.when(filled, is_date)).alias("all_date"),
-    )
-    inferred = (
-        F.when(F.col("non_empty") == 0, F.lit("string"))
-        .when(F.col("all_int"), F.lit("bigint"))
-        .when(F.col("all_dec"), F.lit("double"))
-        .when(F.col("all_date"), F.lit("date"))
-        .otherwise(F.lit("string"))
-    )
-    result = per_col.select("column_name", inferred.alias("inferred_type"), "non_empty").checkpoint(eager=True)
-    register_raw_table(spark, lines, result)
-    return result
-
-
 def years_to_rerun_of(lines: DataFrame, last_run: dt.datetime) -> DataFrame:
     late = lines.where(F.col("received_at") > F.lit(last_run))
     return late.groupBy("year").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tarmac.operators import partitions, warehouse
-from tarmac.plans import jobs, raw
+from tarmac.plans import jobs, raw, raw_table
 from tarmac.plans.warehouse import warehouse_latest_per_key
 from tarmac.schemas import DAILY_SCHEMA, STANDARD_HEADER, WAREHOUSE_SCHEMA
 from tarmac.sources import raw_csv
@@ -119,6 +119,6 @@ def test_the_raw_table_lists_every_header_name_and_prunes_by_year(spark, tmp_pat
     stamp = dt.datetime(2013, 1, 1)
     rows = [("f", 1, "A,B", 2012, stamp), ("f", 2, "1,x", 2012, stamp), ("g", 1, "A,C", 2013, stamp), ("g", 2, "5", 2013, stamp)]
     spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "flight_csv_lines.parquet"))
-    found = {r.column_name: (r.inferred_type, r.non_empty) for r in raw.infer_raw_schema(spark, str(tmp_path)).collect()}
+    found = {r.column_name: (r.inferred_type, r.non_empty) for r in raw_table.infer_raw_schema(spark, str(tmp_path)).collect()}
     assert found == {"a": ("bigint", 1), "b": ("string", 1), "c": ("string", 0)}
-    assert [tuple(r) for r in spark.table(raw.RAW_TABLE).where("year = 2012").collect()] == [(1, "x", None, 2012)]
+    assert [tuple(r) for r in spark.table(raw_table.RAW_TABLE).where("year = 2012").collect()] == [(1, "x", None, 2012)]

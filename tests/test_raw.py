@@ -10,7 +10,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from tarmac.plans import jobs, raw
+from tarmac.plans import jobs, raw, raw_table
 from tarmac.schemas import STAGE_COLUMNS, STANDARD_HEADER
 from tests.compare import assert_same, assert_same_rows, spark_rows
 
@@ -130,13 +130,13 @@ def test_inventory_matches_brute_force(spark, sf001, expected):
 
 
 def test_inferred_types(spark, sf001, expected):
-    got = {r.column_name: (r.inferred_type, r.non_empty) for r in raw.infer_raw_schema(spark, sf001).collect()}
+    got = {r.column_name: (r.inferred_type, r.non_empty) for r in raw_table.infer_raw_schema(spark, sf001).collect()}
     assert got["fl_date"][0] == "string"  # one impossible date is enough
     assert got["op_carrier"][0] == "string"
     assert got["crs_dep_time"][0] == "double"  # some files write 900.0
     assert got["dep_delay"][0] == "double"
     assert "unnamed: 27" in got and len(got) == 28
-    view = spark.table(raw.RAW_TABLE)
+    view = spark.table(raw_table.RAW_TABLE)
     types = dict((f.name, f.dataType.simpleString()) for f in view.schema.fields)
     assert types["dep_delay"] == "double" and types["fl_date"] == "string" and types["year"] == "int"
     assert view.count() == len(expected[0])
