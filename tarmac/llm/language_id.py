@@ -13,7 +13,6 @@ when there is nothing to learn from. Repeated rows get equal results.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,9 +30,8 @@ EPOCHS = 3
 STEP, SMOOTHING, L1, L2 = 0.5, 1.0, 1e-3, 1e-4
 UNKNOWN = "und"
 
-# A letter in Spark's patterns, and the same in Python's.
-LETTER = r"[\p{L}\p{Nl}\p{No}]"
-_LETTER = re.compile(r"[^\W\d_]")
+LETTER = r"\p{L}"  # number signs such as a superscript two are none
+PARTS = 32  # of each language, that are ranked apart before their best rows meet
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -119,14 +117,16 @@ def _packed_features(text: str, idf: np.ndarray) -> tuple[bytes, bytes]:
 def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Model:
     """Fit a model on ``doc_id``, ``text`` and ``lang``; rows with nulls or
     without letters are left out."""
-    good = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
+    good = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("doc_id", "text", "lang")
     counted = good.select("text").mapInArrow(_document_frequencies, "bucket long, documents long")
     totals = dict(counted.groupBy("bucket").agg(F.sum("documents")).collect())  # one row per bucket
     documents = np.array([totals.get(b, 0) for b in range(BUCKETS)])
     idf = np.log((1 + totals.get(BUCKETS, 0)) / (1 + documents)) + 1
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = good.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= rows_per_language)
+    chosen = good.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= rows_per_language)
     sample = good.join(F.broadcast(chosen.select("doc_id")), "doc_id", "semi").select("lang", "text")
     schema = pa.schema([("lang", pa.string()), ("used", pa.binary()), ("weights", pa.binary())])
     packed = sample.mapInArrow(
@@ -145,7 +145,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Mo
 
 
 def identify(text: str | None, model: Model) -> tuple[str, float]:
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     used, values = features(text, model.idf)
     chances = softmax((values @ model.weights[used] + model.weights[-1]) / model.temperature)

@@ -15,11 +15,13 @@ first. Repeated rows are kept as separate documents.
 from __future__ import annotations
 
 import functools
+import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,14 +29,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .batches import BATCH_BYTES
-from .text_chunks import LONGEST_REMEMBERED, Remembered, encode_text
+from .text_chunks import Remembered, encode_text
 
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 18
 PLANES = 4
 SPACE = "\u0120"  # stands for a space in the vocabulary
-MARKS = ".,;:!?*)"
-LATIN_END = "\u0250"
+WORDS_TOGETHER = 1 << 15
+TEXT_BYTES = 1 << 24  # texts that are encoded together
+# A space at either end of a text or beside other white space.
+IRREGULAR = r"(^|[\s\v\p{Z}\x{85}\x{1c}-\x{1f}]) | ($|[\s\v\p{Z}\x{85}\x{1c}-\x{1f}])"
 SEGMENTS = pa.schema(
     [
         ("part", pa.int32()),
@@ -74,15 +78,15 @@ def unpack_ids(frames: list[int], planes: bytes, start: int, count: int) -> np.n
 
 
 class LibraryEncoder:
-    """Encodes texts with the tokenizers library, each distinct chunk once."""
+    """Encodes texts with the tokenizers library, each distinct word of many texts once."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.irregular = "|".join([IRREGULAR, *[re.escape(s) for s in self.special]])
         self.chunks = Remembered(lambda chunk: self.encode_whole(" " + chunk))
-        self.marks = Remembered(self.encode_whole)
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
@@ -91,41 +95,63 @@ class LibraryEncoder:
         # The batch call without offsets is the library's fastest.
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def learn(self, chunks: list[str]) -> None:
-        """Encode all new chunks of a text in one call.
+    def encode_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The ids of words that each follow a single space.
 
-        A token that opens with a space starts each of them. Marks behind a
-        letter are a piece of their own, so a word is encoded once for all the
-        marks that follow it.
+        Many go to the library as one text; a token that opens with a space starts each.
         """
-        new = self.chunks.unknown(chunks)
-        marked = []
-        for chunk in [c for c in new if c[-1:] in MARKS]:
-            word = chunk.rstrip(MARKS)
-            if word and word[-1] < LATIN_END and word[-1].isalpha():
-                marked.append((chunk, word, chunk[len(word) :]))
-        new.difference_update([chunk for chunk, _, _ in marked])
-        new |= self.chunks.unknown([word for _, word, _ in marked])
-        new = [c for c in new if c and " " not in c and len(c) <= LONGEST_REMEMBERED]
-        if len(new) > 1:
-            codes = self.encode_whole(" " + " ".join(new))
-            starts = 4 * np.flatnonzero(self.opens[np.frombuffer(codes, dtype="<u4")])
-            ends = [*starts[1:].tolist(), len(codes)]
-            self.chunks.keep(zip(new, [codes[a:b] for a, b in zip(starts.tolist(), ends)], strict=True))
-        short = [m for m in marked if len(m[0]) <= LONGEST_REMEMBERED]
-        self.chunks.keep([(chunk, self.chunks[word] + self.marks[marks]) for chunk, word, marks in short])
+        parts = [pa.array([], pa.large_binary())]
+        for at in range(0, len(words), WORDS_TOGETHER):
+            some = words.slice(at, WORDS_TOGETHER).to_pylist()
+            ids = np.frombuffer(self.encode_whole(" " + " ".join(some)), dtype="<u4")
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) == len(some):
+                ends = pa.py_buffer(4 * np.append(starts, len(ids)).astype(np.int64))
+                parts.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [None, ends, pa.py_buffer(ids)]))
+            else:  # a word's inner tokens open with a space as well
+                parts.append(pa.array([self.encode_whole(" " + w) for w in some], pa.large_binary()))
+        return pa.concat_arrays(parts)
+
+    def encode_all(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of every text.
+
+        Nearly all texts have single spaces only. Their chunks are told apart all
+        at once, so that Python handles each distinct one, not each occurrence.
+        """
+        single = pc.fill_null(pc.invert(pc.match_substring_regex(texts, self.irregular)), False)
+        chunks = pc.split_pattern(texts.filter(single), " ")
+        ends, chunks = chunks.offsets.to_numpy(), chunks.values
+        distinct = chunks.dictionary_encode()
+        # No space stands before the first chunk of a text.
+        firsts = self.tokenizer.encode_batch_fast(chunks.take(pa.array(ends[:-1])).to_pylist(), add_special_tokens=False)
+        firsts = pa.array([array("I", f.ids).tobytes() for f in firsts], pa.large_binary())
+        places = distinct.indices.to_numpy().copy()
+        places[ends[:-1]] = np.arange(len(firsts)) + len(distinct.dictionary)
+        joined = pa.concat_arrays([self.encode_words(distinct.dictionary), firsts]).take(pa.array(places))
+        sizes = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy())])[ends]
+        whole = joined.buffers()[2].to_pybytes() if len(joined) else b""
+        regular = (whole[a:b] for a, b in zip(sizes[:-1].tolist(), sizes[1:].tolist()))
+        return [next(regular) if ok else self.encode(text.as_py()) for ok, text in zip(single.to_pylist(), texts)]
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         if any(s in text for s in self.special):
             return self.encode_whole(text)
-        return b"".join(encode_text(text, self.encode_whole, self.chunks, self.learn))
+        return b"".join(encode_text(text, self.encode_whole, self.chunks))
 
 
 encoder = functools.cache(LibraryEncoder)
 
 
+def split_batch(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.StringArray]]:
+    """Ids and texts in parts of about ``TEXT_BYTES``."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a)
+
+
 def pack_partition(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Segments of one partition's documents, in the order they come."""
     model, part = encoder(definition), TaskContext.get().partitionId()
@@ -138,10 +164,11 @@ def pack_partition(batches: Iterator[pa.RecordBatch], definition: str, end_id: i
         row = [part, done, len(ids), doc_ids, [len(c) // 4 for c in codes], frames, planes]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SEGMENTS)], schema=SEGMENTS)
 
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+    parts = (part for batch in batches for part in split_batch(batch))
+    for part_ids, texts in parts:
+        for doc_id, code in zip(part_ids.to_pylist(), model.encode_all(texts)):
             doc_ids.append(doc_id)
-            codes.append(model.encode(text.as_py()) + end)
+            codes.append(code + end)
             size += len(codes[-1]) // 4
             if size >= SEGMENT_IDS:
                 yield segment()

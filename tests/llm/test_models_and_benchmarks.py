@@ -22,9 +22,10 @@ def test_languages_of_held_out_documents(spark):
 
 def test_texts_without_letters_have_no_language(documents):
     texts = {1: None, 2: "", 3: "12 ... !?", 4: "the cat and the dog", 5: "é" * 300_000}
+    texts |= {6: "½", 7: "12 ² 3", 8: "Ⅳ"}
     model = language_id.train(documents(texts))
     found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(documents(texts), model).collect()}
-    assert found == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
+    assert found == {i: "en" if i in (4, 5) else "und" for i in texts}
     nothing = language_id.train(documents(texts).where("false"))
     assert language_id.identify("the cat", nothing) == ("und", 0.0)
 

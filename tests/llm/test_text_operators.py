@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -130,9 +132,13 @@ def test_long_pieces_stream_with_bounded_lookahead(definition):
 
 
 def test_encoding_query_round_trips(spark, tables):
-    texts = dict(queries.table(spark, tables, "documents").select("doc_id", "text").collect())
-    for row in queries.encode_documents(spark, tables).collect():
-        assert row.decoded_sha256 == plain.sha256(texts[row.doc_id] or "")
+    texts = queries.table(spark, tables, "documents").select("doc_id", "text").collect()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = []
+    for doc_id, text in texts:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        want.append((doc_id, len(ids), plain.sha256(np.array(ids, dtype="<u4").tobytes()), plain.sha256(text or "")))
+    assert want and sorted(map(tuple, queries.encode_documents(spark, tables).collect())) == sorted(want)
 
 
 def test_byte_planes_round_trip_and_random_access():
@@ -153,6 +159,19 @@ def test_token_files_hold_every_document_in_order(spark, tables, definition):
         start += len(ids)
 
 
+def test_texts_are_encoded_alike_together_and_alone(definition):
+    library, special = Tokenizer.from_str(definition), token_files.encoder(definition).special
+    texts = [
+        "Plain words, and marks. And words again", "", None, " led by a space", "ended by one ", "two  spaces", "tab \t x", "a\nb c",
+        "line \nbreak", "no\u00a0break space", "wide \u3000 space", "unit\x1f sep", "\x85 next", "x" * 300 + " y", "Ünï çödé 漢字 😀 it's",
+        f"in {special[0]} side" if special else "none", "vertical \x0b tab", "z \u200b z", "\ufeff bom", "Ġ Ġa  Ġ",
+    ]
+    texts += [f"{a} {b}{c}" for a in ("a", "\u2028", "1") for b in ("é", "\u2003", "'s") for c in ("", " ", "!")]
+    found = token_files.encoder(definition).encode_all(pa.array(texts))
+    for text, code in zip(texts, found, strict=True):
+        assert np.frombuffer(code, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_empty_tables(documents, definition):
     empty = documents({1: "x"}).where("false")
     assert personal_data.find_personal_data(empty).count() == 0
