@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.flights import date_year
-from tarmac.operators.aggregates import daily_mean
+from tarmac.operators.aggregates import daily_mean, valid_flights
 from tarmac.operators.isolation_forest import score_groups
+from tarmac.operators.large_forests import score_large_groups
 from tarmac.operators.partitions import write_partitions
 from tarmac.operators.saved_forests import MODEL_FIELDS, apply_models, fit_models
 from tarmac.plans.lake import national_daily_delay_of
@@ -103,3 +104,14 @@ def score_with_last_years_model(
     daily = daily_mean(flights(spark, root))
     save_airport_models(daily, folder, seed)
     return score_by_year_before(daily, read_airport_models(spark, folder))
+
+
+FLIGHT_FEATURES = ["dep_delay", "taxi_out", "arr_delay"]
+
+
+def flag_unusual_flights(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Flag single flights that are unusual for their airport in departure delay,
+    taxi time and arrival delay together."""
+    flown = valid_flights(flights(spark, root)).where("taxi_out IS NOT NULL AND arr_delay IS NOT NULL")
+    columns = ["fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest", *FLIGHT_FEATURES]
+    return score_large_groups(flown.select(columns), "origin", FLIGHT_FEATURES, seed)
