@@ -61,12 +61,15 @@ def _xml_escape(c: F.Column) -> F.Column:
     return out
 
 
-def documents(series_df: DataFrame) -> DataFrame:
-    """Add ``title``, ``report_key`` and the SVG ``document`` to a series frame."""
+def documents(series_df: DataFrame, title: F.Column | None = None, key: F.Column | None = None) -> DataFrame:
+    """Add ``title``, ``report_key`` and the SVG ``document`` to a series frame.
+
+    Without ``title`` and ``key``, they are those of an airport's year.
+    """
     finite = "filter(points, p -> NOT isnan(p.avg_dep_delay_time) AND abs(p.avg_dep_delay_time) < double('inf'))"
     df = (
-        series_df.withColumn("title", report_title())
-        .withColumn("report_key", report_key())
+        series_df.withColumn("title", report_title() if title is None else title)
+        .withColumn("report_key", report_key() if key is None else key)
         .withColumn("__pts", F.expr(finite))
         .withColumn("__lo_d", F.expr("array_min(transform(__pts, p -> p.flight_date))"))
         .withColumn("__hi_d", F.expr("array_max(transform(__pts, p -> p.flight_date))"))
