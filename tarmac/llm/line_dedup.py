@@ -1,7 +1,7 @@
 """Drop lines that several documents share, except in the first document.
 
 Lines are compared by a normalised key: white space stripped at both ends,
-A-Z lower-cased. A key that at least ``MIN_DOCUMENTS`` = 2 documents hold loses
+A-Z lower-cased. A key that at least ``min_documents`` documents hold loses
 all its lines outside the document with the smallest id. Keys shorter than
 ``MIN_KEY_CHARS`` stay everywhere.
 
@@ -41,16 +41,19 @@ def line_keys(documents: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> DataF
     )
 
 
-def drop_shared_lines(documents: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> DataFrame:
-    """The documents with shared lines removed from ``text``.
+def drop_shared_lines(
+    documents: DataFrame, min_key_chars: int = MIN_KEY_CHARS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
+    """The documents with the lines removed that at least ``min_documents`` share.
 
     Adds ``n_lines`` (before dropping) and ``n_dropped``; input columns of these
     names are replaced. The other columns stay as they are.
     """
     keys = line_keys(documents, min_key_chars)
-    # Two or more documents hold a key exactly when its smallest and largest id differ.
-    shared = keys.groupBy("hash_a", "hash_b").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"))
-    shared = shared.where(F.col("keeper") < F.col("last")).drop("last")
+    # Each document counts once for a key; a line that most hold is added up in every task.
+    holders = keys.select("hash_a", "hash_b", "doc").distinct().groupBy("hash_a", "hash_b")
+    shared = holders.agg(F.min("doc").alias("keeper"), F.count("doc").alias("holders"))
+    shared = shared.where(F.col("holders") >= min_documents).drop("holders")
     repeated = keys.join(shared, ["hash_a", "hash_b"]).where(F.col("doc") != F.col("keeper"))
     dropped = repeated.groupBy("doc").agg(F.collect_set("at").alias("dropped_at"))
 

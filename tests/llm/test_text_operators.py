@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm import bpe, line_dedup, personal_data, queries, token_files
@@ -99,6 +100,14 @@ def test_shared_lines_stay_in_the_first_document_only(documents):
     assert found == plain.kept_lines(texts)
 
 
+def test_lines_of_fewer_documents_than_the_threshold_stay(documents):
+    texts = {1: "held by three\nheld by two..", 2: "held by three\nheld by three\nheld by two..", 3: "Held By Three"}
+    table = documents(texts).withColumn("n_lines", F.lit("old")).withColumn("holders", F.lit(0))
+    found = {r.doc_id: (r.text, r.n_lines) for r in line_dedup.drop_shared_lines(table, min_documents=3).collect()}
+    assert found == {1: (texts[1], 2), 2: ("held by two..", 3), 3: ("", 1)}
+    assert line_dedup.drop_shared_lines(table, min_documents=4).where("n_dropped > 0").count() == 0
+
+
 def test_shared_lines_query_on_whole_tables(spark, tables):
     texts = dict(queries.table(spark, tables, "documents").select("doc_id", "text").collect())
     expected = {i: (n, d, plain.sha256(t)) for i, (n, d, t) in plain.kept_lines(texts).items()}
