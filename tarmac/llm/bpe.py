@@ -161,6 +161,17 @@ def round_trip(text: str | None, definition: str) -> tuple[bytes, str]:
     return b"".join(codes), "".join(model.decode(codes))
 
 
+def encode_whole(text: str | None, definition: str) -> tuple[bytes]:
+    return (b"".join(transducer(definition).encode(text)),)
+
+
+def token_ids(documents: DataFrame, definition: str | None = None) -> DataFrame:
+    """``doc_id`` and ``ids`` as in ``encode_documents``, without decoding them."""
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
+    run = map_rows(functools.partial(encode_whole, definition=definition or read_definition()), schema, copied=1)
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+
+
 def encode_documents(documents: DataFrame, definition: str | None = None) -> DataFrame:
     """Token ids of every text, and the text decoded from them.
 

@@ -16,8 +16,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 MIN_KEY_CHARS = 10
 MIN_DOCUMENTS = 2
+COMMON_KEYS = 10_000
+HASHES = ["hash_a", "hash_b"]
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -41,6 +45,30 @@ def line_keys(documents: DataFrame, min_key_chars: int = MIN_KEY_CHARS) -> DataF
     )
 
 
+def shared_keys(keys: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Keys that enough documents hold: smallest document and number of lines."""
+    # Added up in every task first, so a line that most documents hold stays one row a task.
+    found = keys.groupBy(HASHES).agg(F.min("doc").alias("keeper"), F.max("doc").alias("last"), F.count("*").alias("held"))
+    found = found.where((F.col("held") >= min_documents) & (F.col("keeper") != F.col("last"))).drop("last")
+    if min_documents <= 2:  # a smallest and a largest id that differ are two documents
+        return found
+    documents = keys.join(found, HASHES, "semi").select(*HASHES, "doc").distinct().groupBy(HASHES).agg(F.count("doc").alias("n"))
+    return found.join(documents.where(F.col("n") >= min_documents).drop("n"), HASHES)
+
+
+def _with_keepers(keys: DataFrame, min_documents: int) -> DataFrame:
+    """Lines with a shared key, each beside the document that keeps it.
+
+    Fewer than ``COMMON_KEYS`` keys can hold more than that fraction of all lines.
+    Those go to every task, so that no task gets all lines of a common key.
+    """
+    shared = stored(shared_keys(keys, min_documents), "shared-keys")
+    is_common = F.col("held") > keys.count() / COMMON_KEYS
+    common = F.broadcast(shared.where(is_common).drop("held"))
+    others = keys.join(common, HASHES, "anti").join(shared.where(~is_common).drop("held"), HASHES)
+    return keys.join(common, HASHES).unionByName(others)
+
+
 def drop_shared_lines(
     documents: DataFrame, min_key_chars: int = MIN_KEY_CHARS, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
@@ -49,12 +77,8 @@ def drop_shared_lines(
     Adds ``n_lines`` (before dropping) and ``n_dropped``; input columns of these
     names are replaced. The other columns stay as they are.
     """
-    keys = line_keys(documents, min_key_chars)
-    # Each document counts once for a key; a line that most hold is added up in every task.
-    holders = keys.select("hash_a", "hash_b", "doc").distinct().groupBy("hash_a", "hash_b")
-    shared = holders.agg(F.min("doc").alias("keeper"), F.count("doc").alias("holders"))
-    shared = shared.where(F.col("holders") >= min_documents).drop("holders")
-    repeated = keys.join(shared, ["hash_a", "hash_b"]).where(F.col("doc") != F.col("keeper"))
+    keys = stored(line_keys(documents, min_key_chars), "line-keys")
+    repeated = _with_keepers(keys, min_documents).where(F.col("doc") != F.col("keeper"))
     dropped = repeated.groupBy("doc").agg(F.collect_set("at").alias("dropped_at"))
 
     others = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]

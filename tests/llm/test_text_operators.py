@@ -108,6 +108,14 @@ def test_lines_of_fewer_documents_than_the_threshold_stay(documents):
     assert line_dedup.drop_shared_lines(table, min_documents=4).where("n_dropped > 0").count() == 0
 
 
+def test_common_and_rare_shared_lines_are_found_alike(documents, monkeypatch):
+    texts = {n: f"a line that all hold\na line of pair {n // 2}\na line of its own {n}" for n in range(40)}
+    for common in (1, 10, 10_000):  # no key, the one that all hold, every key
+        monkeypatch.setattr(line_dedup, "COMMON_KEYS", common)
+        found = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.drop_shared_lines(documents(texts)).collect()}
+        assert found == plain.kept_lines(texts)
+
+
 def test_shared_lines_query_on_whole_tables(spark, tables):
     texts = dict(queries.table(spark, tables, "documents").select("doc_id", "text").collect())
     expected = {i: (n, d, plain.sha256(t)) for i, (n, d, t) in plain.kept_lines(texts).items()}
@@ -148,6 +156,8 @@ def test_encoding_query_round_trips(spark, tables):
         ids = library.encode(text or "", add_special_tokens=False).ids
         want.append((doc_id, len(ids), plain.sha256(np.array(ids, dtype="<u4").tobytes()), plain.sha256(text or "")))
     assert want and sorted(map(tuple, queries.encode_documents(spark, tables).collect())) == sorted(want)
+    ids = bpe.token_ids(queries.table(spark, tables, "documents")).select("doc_id", F.sha2("ids", 256))
+    assert sorted(map(tuple, ids.collect())) == sorted((row[0], row[2]) for row in want)
 
 
 def test_byte_planes_round_trip_and_random_access():
@@ -186,3 +196,4 @@ def test_empty_tables(documents, definition):
     assert personal_data.find_personal_data(empty).count() == 0
     assert line_dedup.drop_shared_lines(empty).count() == 0
     assert bpe.encode_documents(empty, definition).count() == 0
+    assert bpe.token_ids(empty, definition).count() == 0
