@@ -62,8 +62,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every remaining document."""
-    encoded = bpe.encode_documents(docs)
-    return encoded.select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"))
+    return bpe.token_ids(docs).select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"))
 
 
 STAGES = [
