@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from tarmac.llm import near_duplicates, queries
+from tarmac.llm import components, near_duplicates, queries
+from tarmac.llm.storage import stored
 
 from . import plain
 
@@ -49,3 +50,14 @@ def test_query_on_whole_tables(spark, tables):
 
 def test_empty_table(documents):
     assert near_duplicates.find_near_duplicates(documents({1: "x"}).where("false")).count() == 0
+
+
+def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "stored", lambda frame, label: rounds.append(label) or stored(frame, label))
+    chain = [(n, n + 1) for n in range(100, 400)]
+    others = [(7, 7), (20, 5), (9, 20), (5, 20)] + [(1000, n) for n in range(50, 60)]
+    found = components.connected_components(spark.createDataFrame(chain + others, "a long, b long"))
+    expected = {n: 100 for n in range(100, 401)} | {n: 5 for n in (5, 9, 20)} | {n: 50 for n in (*range(50, 60), 1000)}
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+    assert rounds.count("merged") <= 16
