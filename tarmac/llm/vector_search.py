@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 STORED_ROWS = 2048
 BLOCK_ROWS = 256
 QUERY_ROWS = 512
+# Every query is copied to every slice, so more slices mean more shuffled bytes.
+MOST_SLICES = 64
 SCALE = 256
 EXACT_DOUBLE = float(1 << 53)
 NO_SCORE = -np.iinfo(np.int64).max
@@ -141,10 +143,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     1, ``vec_id`` and ``score``.
 
     Vectors are dealt into as many slices as the session has shuffle
-    partitions, and every query goes to every slice, in packed rows. A slice
-    sends on at most k rows per query.
+    partitions, up to ``MOST_SLICES``, and every query goes to every slice, in
+    packed rows. A slice sends on at most k rows per query. The copies of the
+    queries far exceed the size Spark estimates for them, so the join is told to
+    shuffle them rather than to broadcast them through the driver.
     """
-    slices = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_SLICES)
 
     def packed(frame: DataFrame, rows: int) -> DataFrame:
         good = frame.select("vec_id", "embedding").where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -155,7 +159,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     asked = packed(queries, QUERY_ROWS).select(
         *[F.col(c).alias(f"query_{c}") for c in STORED.names], F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
     )
-    pairs = asked.join(stored, "slice").select(*[f"query_{c}" for c in STORED.names], *STORED.names)
+    pairs = asked.hint("merge").join(stored, "slice").select(*[f"query_{c}" for c in STORED.names], *STORED.names)
     found = pairs.mapInArrow(functools.partial(search_partition, k=k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

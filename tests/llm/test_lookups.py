@@ -99,6 +99,14 @@ def test_search_query_equals_brute_force(spark, tables):
     assert found == best(vectors, [i for i in vectors if i % 50 == 0], 5)
 
 
+def test_copies_of_queries_are_not_broadcast(spark):
+    frame = spark.range(100).selectExpr("id AS vec_id", "array(double(id), 1.0D) AS embedding")
+    found = vector_search.top_matches(frame, frame)
+    assert found.count() == 500
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("rows", [1, 255, 256, 700])
 def test_pruning_keeps_every_best_match(rows):
     import numpy as np
