@@ -89,17 +89,25 @@ def publish_dashboard_view(spark: SparkSession) -> str:
 
     The stage flights are exposed under a second schema without copying. Like
     ``dashboard_rows``, the view joins inner and adds the days without flights,
-    so a busy airport-day can be split. Returns the view's qualified name.
+    so a busy airport-day can be split. In both parts, tasks hold only scored
+    days in memory and stream the flights past them. Returns the view's
+    qualified name.
     """
     base = checkpoint_root(spark)
     database, flown = "stage_external", "us_flights_airline_delay_cancellation"
     catalog.expose_schema(spark, database, {flown: STAGE_TABLE}, f"{base}/catalog/{database}.db")
     without = ", ".join(f"{'NULL' if src.startswith('f.') else src} AS {name}" for name, src in DASHBOARD_COLUMNS)
-    same_day = f"{database}.{flown} f ON a.origin_airport = f.origin AND a.flight_date = f.fl_date"
+    same_day = "f ON a.origin_airport = f.origin AND a.flight_date = f.fl_date"
     spark.sql(
         f"""CREATE OR REPLACE VIEW {DASHBOARD_VIEW} AS
-        SELECT {DASHBOARD_SELECT_SQL} FROM {WAREHOUSE_TABLE} a JOIN {same_day}
-        UNION ALL SELECT {without} FROM {WAREHOUSE_TABLE} a LEFT ANTI JOIN {same_day}"""
+        SELECT /*+ SHUFFLE_HASH(a) */ {DASHBOARD_SELECT_SQL}
+        FROM {WAREHOUSE_TABLE} a JOIN {database}.{flown} {same_day}
+        UNION ALL SELECT {without} FROM {WAREHOUSE_TABLE} a
+        LEFT ANTI JOIN (
+          SELECT /*+ SHUFFLE_HASH(a) */ DISTINCT f.origin, f.fl_date
+          FROM {database}.{flown} f LEFT SEMI JOIN {WAREHOUSE_TABLE} a
+          ON a.origin_airport = f.origin AND a.flight_date = f.fl_date
+        ) {same_day}"""
     )
     return DASHBOARD_VIEW
 

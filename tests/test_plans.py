@@ -2,6 +2,10 @@
 
 import re
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
+from tarmac.operators import partitions
 from tarmac.operators.aggregates import year_daily_mean
 from tarmac.plans import dashboard, jobs, lake, scoring, warehouse
 
@@ -44,6 +48,22 @@ def test_dashboard_streams_flights_through_a_broadcast(spark, sf001):
     assert "SortMergeJoin" not in plan
 
 
+def test_dashboard_view_streams_flights_past_the_scored_days(spark, sf001):
+    dashboard.dashboard_dataset(spark, sf001)
+    plan = _plan(spark.table(dashboard.DASHBOARD_VIEW))
+    assert re.search("ShuffledHashJoin .* Inner, BuildLeft", plan)
+    assert re.search("ShuffledHashJoin .* LeftSemi, BuildRight", plan)
+
+
+def test_partitions_are_written_side_by_side(spark, tmp_root):
+    setting = lambda _: TaskContext.get().getLocalProperty(partitions.OPEN_FILES_SETTING)
+    rows = spark.range(9).select(F.udf(setting)("id").alias("setting"), (F.col("id") % 3).alias("year"))
+    partitions.write_partitions(rows, f"{tmp_root}/years", ["year"])
+    written = spark.read.parquet(f"{tmp_root}/years")
+    assert sorted(map(tuple, written.collect())) == [(str(partitions.OPEN_FILES), y) for y in (0, 0, 0, 1, 1, 1, 2, 2, 2)]
+    assert spark.conf.get(partitions.OPEN_FILES_SETTING, None) is None
+
+
 def test_slice_filter_reaches_the_flights_scan(spark, sf001):
     text = _formatted(dashboard.airport_dashboard_slice(spark, sf001, "ABC", 2012))
     assert "EqualTo(origin,ABC)" in text
